@@ -174,3 +174,64 @@ def gpa_by_semester(gpa: DataFrame, dates: DataFrame) -> DataFrame:
     w = Window.partitionBy("person_id").orderBy(F.asc_nulls_last("_first"), F.asc("term"))
     return j.select("person_id", "term", F.row_number().over(w).cast("int").alias("semester_no"),
                     "gpa")
+
+
+# Reference SQL (DuckDB, over the raw input tables) for the jobs above.
+_DATES_CTE = """
+WITH important_dates AS (
+  SELECT person_id, term, semester, period,
+         CASE WHEN regexp_full_match(start, '\\d{4}-\\d{2}-\\d{2}')
+              THEN CAST(TRY_CAST(start AS DATE) AS TIMESTAMP) END AS start,
+         CASE WHEN regexp_full_match("end", '\\d{4}-\\d{2}-\\d{2}')
+              THEN CAST(TRY_CAST("end" AS DATE) AS TIMESTAMP) + INTERVAL 86399 SECOND END AS "end"
+  FROM term_periods)
+"""
+
+IMPORTANT_DATES_SQL = _DATES_CTE + "SELECT * FROM important_dates"
+
+TRANSCRIPT_SQL = "SELECT person_id, term, course, grade, in_gpa FROM transcript_rows"
+
+TERM_GPA_SQL = """
+SELECT person_id, term, avg(grade) AS gpa
+FROM transcript_rows WHERE in_gpa = 1 GROUP BY person_id, term
+"""
+
+DISTINCT_COURSES_SQL = """
+SELECT person_id, count(DISTINCT course) AS courses FROM transcript_rows GROUP BY person_id
+"""
+
+CALENDAR_SPAN_SQL = _DATES_CTE + """
+SELECT person_id, CAST(floor(epoch(max("end") - min(start)) / 86400) AS INTEGER) AS span_days
+FROM important_dates GROUP BY person_id
+HAVING min(start) IS NOT NULL OR max("end") IS NOT NULL
+"""
+
+PERIOD_COMPOSITION_SQL = _DATES_CTE + """
+, per_term AS (
+  SELECT person_id, term,
+         CASE WHEN period IN ('class', 'exam') THEN 'academic' ELSE period END AS period,
+         floor(epoch(max("end") - min(start)) / 86400) AS days
+  FROM important_dates GROUP BY ALL),
+by_kind AS (SELECT person_id, period, CAST(sum(days) AS BIGINT) AS days FROM per_term GROUP BY ALL),
+span AS (
+  SELECT person_id, floor(epoch(max("end") - min(start)) / 86400) AS span_days
+  FROM important_dates GROUP BY person_id
+  HAVING min(start) IS NOT NULL OR max("end") IS NOT NULL)
+SELECT * FROM by_kind
+UNION ALL
+SELECT s.person_id, 'off', CAST(s.span_days - coalesce(u.used, 0) AS BIGINT)
+FROM span s LEFT JOIN (SELECT person_id, sum(days) AS used FROM by_kind GROUP BY ALL) u
+  USING (person_id)
+"""
+
+GPA_BY_SEMESTER_SQL = _DATES_CTE + """
+, gpa AS (SELECT person_id, term, avg(grade) AS gpa
+          FROM transcript_rows WHERE in_gpa = 1 GROUP BY ALL),
+first AS (SELECT person_id, term, min(start) AS first_start FROM important_dates GROUP BY ALL)
+SELECT g.person_id, g.term,
+       CAST(row_number() OVER (PARTITION BY g.person_id
+                               ORDER BY f.first_start ASC NULLS LAST, g.term) AS INTEGER)
+         AS semester_no,
+       g.gpa
+FROM gpa g LEFT JOIN first f USING (person_id, term)
+"""

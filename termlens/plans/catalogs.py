@@ -47,3 +47,19 @@ def backfill_runtimes(movies: DataFrame, lookups: DataFrame) -> DataFrame:
     j = movies.join(found, "title", "left")
     return j.select("title", F.when(F.col("runtime") == 0, F.coalesce(F.col("found"), F.lit(0)))
                     .otherwise(F.col("runtime")).cast("int").alias("runtime"))
+
+
+# Reference SQL (DuckDB, over the raw input tables) for ``backfill_runtimes``.
+BACKFILL_RUNTIMES_SQL = """
+WITH found AS (
+  SELECT title, fetched_at,
+         CASE WHEN json_exists(body, '$.Error') THEN 0
+              ELSE coalesce(TRY_CAST(trim(split_part(json_extract_string(body, '$.Runtime'),
+                                                     'min', 1)) AS INTEGER), 0) END AS v
+  FROM title_lookups),
+latest AS (SELECT title, arg_max(v, (fetched_at, v)) AS found FROM found GROUP BY title)
+SELECT m.title,
+       CAST(CASE WHEN m.runtime = 0 THEN coalesce(l.found, 0) ELSE m.runtime END AS INTEGER)
+         AS runtime
+FROM movie_runtimes m LEFT JOIN latest l USING (title)
+"""

@@ -81,3 +81,61 @@ def bootstrap_weekday_attendance(attendance: DataFrame, resamples: int = 1000) -
 __all__ = ["PING_COLUMNS", "location", "pings_during_classes", "event_attendance",
            "term_attendance", "daily_places", "home_visits", "attendance_by_weekday",
            "bootstrap_weekday_attendance"]
+
+
+# Reference SQL (DuckDB, over the raw input tables) for the location jobs.
+PLACES_SQL = """
+SELECT person_id, name, latitude, longitude, radius,
+       {'lon': longitude, 'lat': latitude} AS loc
+FROM places
+"""
+
+PINGS_SQL = """
+SELECT person_id, "deviceTag",
+       coalesce(make_timestamp(TRY_CAST("timestampMs" AS BIGINT) * 1000),
+                CAST(TRY_CAST("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP))
+         AS datetime,
+       "latitudeE7" / 1e7 AS latitude, "longitudeE7" / 1e7 AS longitude,
+       {'lon': "longitudeE7" / 1e7, 'lat': "latitudeE7" / 1e7} AS loc,
+       accuracy, altitude, "verticalAccuracy", velocity, heading
+FROM location_pings
+"""
+
+_LABELLED_CTE = "WITH pings AS (" + PINGS_SQL + """),
+numbered AS (SELECT row_number() OVER () AS rid, * FROM pings),
+hits AS (
+  SELECT n.rid, p.name,
+         2 * 6370986.0 * asin(sqrt(least(1.0,
+           pow(sin(radians(p.latitude - n.latitude) / 2), 2)
+           + cos(radians(n.latitude)) * cos(radians(p.latitude))
+             * pow(sin(radians(p.longitude - n.longitude) / 2), 2)))) AS d,
+         p.radius
+  FROM numbered n JOIN places p ON n.person_id = p.person_id),
+best AS (SELECT rid, arg_min(name, (d, name)) AS name FROM hits WHERE d < radius GROUP BY rid),
+labelled AS (
+  SELECT n.* EXCLUDE (rid), b.name FROM numbered n LEFT JOIN best b USING (rid))
+"""
+
+LABELLED_PINGS_SQL = _LABELLED_CTE + "SELECT * FROM labelled"
+
+DAILY_PLACES_SQL = _LABELLED_CTE + """
+SELECT DISTINCT person_id, CAST(datetime AS DATE) AS date, name
+FROM labelled WHERE name IS NOT NULL
+"""
+
+HOME_VISITS_SQL = _LABELLED_CTE + """
+, daily AS (SELECT DISTINCT person_id, CAST(datetime AS DATE) AS date, name
+            FROM labelled WHERE name IS NOT NULL),
+dates AS (
+  SELECT person_id, term, semester,
+         CASE WHEN regexp_full_match(start, '\\d{4}-\\d{2}-\\d{2}')
+              THEN CAST(TRY_CAST(start AS DATE) AS TIMESTAMP) END AS start,
+         CASE WHEN regexp_full_match("end", '\\d{4}-\\d{2}-\\d{2}')
+              THEN CAST(TRY_CAST("end" AS DATE) AS TIMESTAMP) + INTERVAL 86399 SECOND END AS "end"
+  FROM term_periods)
+SELECT d.person_id, p.term, p.semester,
+       CAST(sum(CASE WHEN lower(d.name) LIKE 'home%' THEN 1 END) - 1 AS BIGINT) AS days_at_home
+FROM daily d LEFT JOIN dates p
+  ON d.person_id = p.person_id AND CAST(d.date AS TIMESTAMP) BETWEEN p.start AND p."end"
+GROUP BY ALL
+"""

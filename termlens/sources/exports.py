@@ -22,9 +22,8 @@ VIEWING_TITLE = "Netflix"
 HISTORY_COLUMNS = ("dtVisit", "sUrl", "sTitle")
 HISTORY_URL_MARK = "hbonow"
 
-CSV_WIDTH = 24
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(CSV_WIDTH))
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# One CSV field: a double-quoted text (with "" for a quote) or anything up to the next comma.
+CSV_FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def page_title(content: Column) -> Column:
@@ -39,8 +38,10 @@ def text_lines(content: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line with double-quote quoting, as an array."""
-    rec = F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[rec[f"f{i}"] for i in range(CSV_WIDTH)])
+    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_RE), 1)
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+        F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')).otherwise(f))
 
 
 def nth(arr: Column, pos: Column) -> Column:
