@@ -64,8 +64,9 @@ def to_utc(wall: Column, zone: Column) -> Column:
 
 
 def whole_seconds(ts: Column) -> Column:
-    """A timestamp cut to whole seconds."""
-    return F.date_trunc("second", ts)
+    """A ``timestamp_ntz`` cut to whole seconds, without passing through a zone."""
+    micros = F.pmod(F.timestamp_diff("MICROSECOND", epoch(), ts), F.lit(1_000_000))
+    return F.timestamp_add("MICROSECOND", -micros, ts)
 
 
 def minutes_between(start: Column, end: Column) -> Column:

@@ -124,10 +124,14 @@ def expand_recurrences(events: DataFrame, horizon_days: int = DEFAULT_HORIZON_DA
     native = rule.isNull() | is_native_rule(rule)
     starts_native = F.when(rule.isNull(), F.array(F.col("start"))).otherwise(
         native_starts(F.col("start"), rule, horizon_days))
-    general = _general_occurrences(F.col("start"), F.when(~native, rule), F.lit(horizon_days))
-    occ = events.select(
-        "person_id", "file_id", "event_no", "summary", "start", "end",
-        F.when(native, starts_native).otherwise(general).alias("occ"))
+    # The Python fallback joins the plan only when some rule needs it.
+    if events.where(~native).isEmpty():
+        starts = starts_native
+    else:
+        general = _general_occurrences(F.col("start"), F.when(~native, rule), F.lit(horizon_days))
+        starts = F.when(native, starts_native).otherwise(general)
+    occ = events.select("person_id", "file_id", "event_no", "summary", "start", "end",
+                        starts.alias("occ"))
     length = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end"))
     ex = occ.select("person_id", "file_id", "event_no", "summary", length.alias("length"),
                     F.posexplode("occ").alias("pos", "occ_start"))
