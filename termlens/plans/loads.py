@@ -192,3 +192,125 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
     return (s.select(F.lit("series").alias("catalog"), F.col("series").alias("name"), "runtime")
             .unionByName(f.select(F.lit("movie").alias("catalog"), F.col("title").alias("name"),
                                   "runtime")))
+
+
+# Incremental update of the stored tables
+UPSERT_TABLES = {
+    "academics": ["schedule", "important_dates", "transcript", "email"],
+    "location": ["location", "important_locations"],
+    "finances": ["finances"],
+    "media": ["media"],
+}
+
+
+def _fingerprint(df: DataFrame) -> DataFrame:
+    """Per person: row count and the sum of row hashes, so any added, removed or
+    edited row changes it; computed with partial aggregation, no row shuffle."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"),
+                                       F.sum(h.cast("decimal(38,0)")).alias("_h"))
+
+
+def changed_people(spark: SparkSession, root: str, since, store: TableStore) -> DataFrame:
+    """People with an export uploaded after ``since``, or whose periods,
+    transcript, geofences or pings differ from what the store holds."""
+    full = ActivityModel(spark, root)
+    recent = full.files.where(F.col("exported_at") > F.lit(since).cast("timestamp_ntz")).select(
+        "person_id")
+    parts = [recent]
+    pairs = [("important_dates", full.important_dates), ("transcript", full.transcript),
+             ("important_locations", full.places),
+             ("location", full.pings)]
+    for name, fresh in pairs:
+        if not store.exists(name):
+            parts.append(fresh.select("person_id"))
+            continue
+        stored = store.read(name).select(*fresh.columns)
+        a, b = _fingerprint(fresh), _fingerprint(stored)
+        diff = a.alias("a").join(b.alias("b"), "person_id", "full_outer").where(
+            ~F.col("a._n").eqNullSafe(F.col("b._n")) | ~F.col("a._h").eqNullSafe(F.col("b._h")))
+        parts.append(diff.select("person_id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("person_id").isNotNull()).distinct()
+
+
+def _catalog_only_media(rows: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
+    """Catalogue rows that match no viewing, as the full outer joins emit them."""
+    seen_titles = rows.where(F.col("title").isNotNull()).select("title").distinct()
+    seen_series = rows.where(F.col("series").isNotNull()).select("series").distinct()
+    m = movies.join(seen_titles, "title", "left_anti").select(
+        "title", (F.col("runtime") / F.lit(60.0)).alias("runtime"))
+    s = series.join(seen_series, "series", "left_anti").select(
+        "series", (F.col("runtime") / F.lit(60.0)).alias("runtime"))
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    both = m.unionByName(s, allowMissingColumns=True)
+    return both.select(*[F.col(c).cast(types[c]) if c in both.columns
+                         else F.lit(None).cast(types[c]).alias(c) for c in media.MEDIA_COLUMNS])
+
+
+def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:00:00",
+                          store: TableStore | None = None) -> DataFrame:
+    """Replace only the changed people's rows in every stored table.
+
+    Each table keeps the rows of unchanged people and gets, for each changed
+    person, the rows a full rebuild gives that person; catalogue-only media
+    rows (no person) are recomputed. Only the person buckets of changed people
+    are rewritten: their new content is checkpointed to the shared folder and
+    then replaces those bucket folders. A table whose new content would leave a
+    touched bucket empty is rewritten whole, so no stale bucket survives.
+    Returns one row per stored table and changed person with the rows now stored.
+    """
+    from termlens.sinks import BUCKET, person_bucket
+    from termlens.session import shared_dir
+    from termlens.sources.tables import PersonInputs
+
+    store = store or TableStore.for_inputs(spark, root)
+    shared_dir(spark)
+    people = changed_people(spark, root, since, store).checkpoint()
+    rebuilt = ActivityModel(spark, root, inputs=PersonInputs(spark, root, people))
+    buckets = people.select(person_bucket(F.col("person_id")).alias(BUCKET)).distinct()
+    inputs = Inputs(spark, root)
+    report = None
+    for job, names in UPSERT_TABLES.items():
+        fresh = rebuilt.tables_of(job)
+        for name in names:
+            new_rows = fresh[name]
+            if store.exists(name):
+                old = store.read(name, with_bucket=True)
+                kept = (old.join(buckets, BUCKET, "left_semi")
+                        .join(people, "person_id", "left_anti").drop(BUCKET))
+                if name == "media":
+                    # Catalogue-only rows depend on everyone's viewings: drop the
+                    # ones built from the changed people alone and recompute them.
+                    new_rows = new_rows.where(F.col("person_id").isNotNull())
+                    kept = kept.where(F.col("person_id").isNotNull())
+                    others = old.where(F.col("person_id").isNotNull()).drop(BUCKET)
+                    everyone = others.join(people, "person_id", "left_anti").unionByName(new_rows)
+                    new_rows = new_rows.unionByName(_catalog_only_media(
+                        everyone, inputs["movie_runtimes"], inputs["series_runtimes"]))
+                staged = kept.select(*new_rows.columns).unionByName(new_rows).checkpoint()
+                touched = buckets.unionByName(
+                    spark.range(1).select(F.lit(None).cast("bigint").alias(BUCKET))
+                ) if name == "media" else buckets
+                present = staged.select(person_bucket(F.col("person_id")).alias(BUCKET)).distinct()
+                empty = touched.join(present, touched[BUCKET].eqNullSafe(present[BUCKET]), "left_anti")
+                if empty.isEmpty():
+                    store.write(name, staged, dynamic=True)
+                else:
+                    whole = (old.join(buckets, BUCKET, "left_anti").drop(BUCKET)
+                             .where(F.col("person_id").isNotNull() if name == "media" else F.lit(True))
+                             .select(*staged.columns).unionByName(staged)).checkpoint()
+                    store.write(name, whole)
+            else:
+                store.write(name, new_rows)
+            counts = (store.read(name).join(people, "person_id", "left_semi")
+                      .groupBy("person_id").agg(F.count(F.lit(1)).alias("_c")))
+            part = people.join(counts, "person_id", "left").select(
+                F.lit(name).alias("table_name"), "person_id",
+                F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("row_count"))
+            report = part if report is None else report.unionByName(part)
+    if store.exists("location"):
+        write_pings_by_day_to(store, store.read("location", LOCATION))
+    return report

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 class ActivityModel:
     """Derived tables of the inputs below ``root``, built lazily and once."""
 
-    def __init__(self, spark: SparkSession, root: str, horizon_days: int = DEFAULT_HORIZON_DAYS):
+    def __init__(self, spark: SparkSession, root: str, horizon_days: int = DEFAULT_HORIZON_DAYS,
+                 inputs: Inputs | None = None):
         self.spark = spark
         self.root = root
-        self.inputs = Inputs(spark, root)
+        self.inputs = inputs or Inputs(spark, root)
         self.horizon_days = horizon_days
 
     # Exports

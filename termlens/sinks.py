@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from termlens.session import job_dir, path_key
 
 
+# Stored person tables are partitioned into this many buckets of people, so an
+# update can replace the buckets of the people it touches and leave the rest.
+PERSON_BUCKETS = 64
+BUCKET = "_bucket"
+
+
+def person_bucket(person_id):
+    """Bucket of a person; rows without a person get a NULL bucket of their own."""
+    return F.when(person_id.isNotNull(), F.pmod(F.xxhash64(person_id), F.lit(PERSON_BUCKETS)))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -25,8 +36,20 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              dynamic: bool = False) -> None:
+        """Replace a stored table. Tables with ``person_id`` are partitioned by
+        person bucket; the rebalance hint lets adaptive execution size the
+        write tasks, splitting a bucket that holds a very busy person.
+        ``dynamic`` replaces only the buckets present in ``df``."""
+        if partition_by is None and "person_id" in df.columns:
+            df = df.withColumn(BUCKET, person_bucket(F.col("person_id")))
+            partition_by = [BUCKET]
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         w = df.write.mode("overwrite")
+        if dynamic:
+            w = w.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.table_path(name))
@@ -46,11 +69,16 @@ class TableStore:
         except Exception:
             return False
 
-    def read(self, name: str, schema=None) -> DataFrame:
+    def read(self, name: str, schema=None, with_bucket: bool = False) -> DataFrame:
         r = self.spark.read
-        if schema is not None:
+        if schema is not None and not with_bucket:
             r = r.schema(schema)
-        return r.parquet(self.table_path(name))
+        df = r.parquet(self.table_path(name))
+        if BUCKET in df.columns and not with_bucket:
+            df = df.drop(BUCKET)
+        if schema is not None and not with_bucket:
+            df = df.select(*[f.name for f in schema.fields])
+        return df
 
     def row_count(self, name: str) -> DataFrame:
         """A one-row DataFrame with the stored table's row count."""

@@ -33,3 +33,19 @@ class Inputs:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+class PersonInputs(Inputs):
+    """The input tables limited to some people; shared tables stay whole."""
+
+    def __init__(self, spark: SparkSession, root: str, people: DataFrame):
+        super().__init__(spark, root)
+        self.people = people.select("person_id")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        from termlens.schemas import PERSON_TABLES
+
+        df = super().__getitem__(name)
+        if name in PERSON_TABLES:
+            return df.join(self.people, "person_id", "left_semi")
+        return df
