@@ -65,8 +65,8 @@ def to_utc(wall: Column, zone: Column) -> Column:
 
 def whole_seconds(ts: Column) -> Column:
     """A ``timestamp_ntz`` cut to whole seconds, without passing through a zone."""
-    micros = F.pmod(F.timestamp_diff("MICROSECOND", epoch(), ts), F.lit(1_000_000))
-    return F.timestamp_add("MICROSECOND", -micros, ts)
+    seconds = F.floor(F.timestamp_diff("MICROSECOND", epoch(), ts) / F.lit(1_000_000))
+    return F.timestamp_add("SECOND", seconds, epoch())
 
 
 def minutes_between(start: Column, end: Column) -> Column:
@@ -97,19 +97,15 @@ MAIL_ZONES = {
 
 
 def parse_mail_date(text: Column) -> Column:
-    """An RFC 2822 date (weekday optional, trailing comment ignored) as UTC."""
+    """An RFC 2822 date (weekday optional, trailing comment ignored) as UTC.
+
+    The text is normalised by one linear chain of replacements (obsolete zone
+    names become offsets, missing seconds become ``:00``) and parsed once.
+    """
     t = F.regexp_replace(text, r"\([^()]*\)\s*$", "")
     t = F.regexp_replace(t, r"^\s*[A-Za-z]{3},", "")
     t = F.trim(F.regexp_replace(t, r"\s+", " "))
-    zone = F.regexp_extract(t, r" ([A-Za-z]{1,3})$", 1)
-    mapped = F.lit(None).cast("string")
     for name, offset in MAIL_ZONES.items():
-        mapped = F.when(F.upper(zone) == name, F.lit(offset)).otherwise(mapped)
-    t = F.when(mapped.isNotNull(),
-               F.concat(F.regexp_replace(t, r" [A-Za-z]{1,3}$", ""), F.lit(" "), mapped)
-               ).otherwise(t)
-    return F.coalesce(
-        parse_instant(t, "d MMM yyyy HH:mm:ss Z"),
-        parse_instant(t, "d MMM yyyy HH:mm Z"),
-        parse_instant(t, "d MMM yy HH:mm:ss Z"),
-    )
+        t = F.regexp_replace(t, rf"(?i) {name}$", f" {offset}")
+    t = F.regexp_replace(t, r"^(.* \d{1,2}:\d{2}) ([+-]\d{4})$", "$1:00 $2")
+    return parse_instant(t, "d MMM yyyy HH:mm:ss Z")

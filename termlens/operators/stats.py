@@ -37,26 +37,26 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def correlation_pairs(df: DataFrame, key: str, measures: list[str]) -> DataFrame:
-    """``(key, x, y, n, r)`` for every ordered pair of measures, x = y included,
-    from one aggregation per key."""
-    aggs, rows = [], []
-    for i, (a, b) in enumerate(itertools.combinations_with_replacement(measures, 2)):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs.append(F.regr_count(y, x).alias(f"n{i}"))
-        r = F.when(F.regr_count(y, x) >= 1, F.lit(1.0)) if a == b else None
-        if a == b:
-            r = F.when((F.regr_count(y, x) >= 2) & (F.regr_sxx(y, x) > 0), F.lit(1.0))
-        else:
-            r = pearson(x, y)
-        aggs.append(r.alias(f"r{i}"))
-        rows.append((a, b, i))
-        if a != b:
-            rows.append((b, a, i))
-    g = df.groupBy(key).agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                               F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("r"))
-                      for a, b, i in rows])
-    return g.select(key, F.inline(pairs))
+    """``(key, x, y, n, r)`` for every ordered pair of measures, x = y included.
+
+    Each row is unpivoted into its unordered measure pairs and aggregated per
+    ``(key, pair)``, partially before the shuffle; every aggregated pair is
+    then emitted in both orders, so r(x, y) and r(y, x) are the same number.
+    """
+    pairs = list(itertools.combinations_with_replacement(measures, 2))
+    long = df.select(key, F.inline(F.array(*[
+        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
+                 F.col(a).cast("double").alias("xv"), F.col(b).cast("double").alias("yv"))
+        for a, b in pairs])))
+    xv, yv = F.col("xv"), F.col("yv")
+    same = F.col("x") == F.col("y")
+    g = long.groupBy(key, "x", "y").agg(
+        F.regr_count(yv, xv).alias("n"),
+        F.when(same, F.when((F.regr_count(yv, xv) >= 2) & (F.regr_sxx(yv, xv) > 0), F.lit(1.0)))
+        .otherwise(pearson(xv, yv)).alias("r"))
+    both = F.array(F.struct("x", "y", "n", "r"),
+                   F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "n", "r"))
+    return g.select(key, F.inline(F.when(same, F.slice(both, 1, 1)).otherwise(both)))
 
 
 def linear_fit(df: DataFrame, keys: list[str], y: str, x: str) -> DataFrame:

@@ -75,22 +75,31 @@ def _history_reason(content: Column) -> Column:
             .when(foreign, F.lit("foreign_url")))
 
 
-def reject_reason(kind: Column, content: Column) -> Column:
-    """NULL for an accepted file, else why it was rejected."""
-    title = page_title(content)
-    return (
-        F.when((kind == "card_statement") & ~F.coalesce(title == CARD_TITLE, F.lit(False)),
-               F.lit("bad_title"))
-        .when((kind == "viewing_page") & ~F.coalesce(title == VIEWING_TITLE, F.lit(False)),
-              F.lit("bad_title"))
-        .when(kind == "watch_history", _history_reason(content))
-    )
+def kind_reason(kind: str, content: Column, title: Column | None = None) -> Column:
+    """Why a file of ``kind`` fails its guard, or NULL when it passes."""
+    if kind in ("card_statement", "viewing_page"):
+        expected = CARD_TITLE if kind == "card_statement" else VIEWING_TITLE
+        t = page_title(content) if title is None else title
+        return F.when(~F.coalesce(t == expected, F.lit(False)), F.lit("bad_title"))
+    if kind == "watch_history":
+        return _history_reason(content)
+    return F.lit(None).cast("string")
 
 
 def validate_exports(files: DataFrame) -> DataFrame:
-    """One verdict per export file: accepted, or rejected with a reason."""
-    reason = reject_reason(F.col("kind"), F.col("content"))
-    return files.select(
+    """One verdict per export file: accepted, or rejected with a reason.
+
+    The page title is extracted once per file as its own column; it is used by
+    two guards, so Spark keeps it computed once instead of inlining it twice.
+    """
+    paged = F.col("kind").isin("card_statement", "viewing_page")
+    with_title = files.select("file_id", "person_id", "kind", "content",
+                              F.when(paged, page_title(F.col("content"))).alias("_title"))
+    c, t, kind = F.col("content"), F.col("_title"), F.col("kind")
+    reason = (F.when(kind == "card_statement", kind_reason("card_statement", c, t))
+              .when(kind == "viewing_page", kind_reason("viewing_page", c, t))
+              .when(kind == "watch_history", kind_reason("watch_history", c)))
+    return with_title.select(
         "file_id", "person_id", "kind",
         reason.isNull().alias("accepted"),
         reason.alias("reject_reason"),
@@ -99,7 +108,4 @@ def validate_exports(files: DataFrame) -> DataFrame:
 
 def accepted_files(files: DataFrame, kind: str) -> DataFrame:
     """Files of one kind that pass their guard."""
-    of_kind = files.where(F.col("kind") == kind)
-    if kind not in ("card_statement", "viewing_page", "watch_history"):
-        return of_kind
-    return of_kind.where(reject_reason(F.col("kind"), F.col("content")).isNull())
+    return files.where(F.col("kind") == kind).where(kind_reason(kind, F.col("content")).isNull())
