@@ -236,20 +236,6 @@ def changed_people(spark: SparkSession, root: str, since, store: TableStore) ->
     return out.where(F.col("person_id").isNotNull()).distinct()
 
 
-def _catalog_only_media(rows: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
-    """Catalogue rows that match no viewing, as the full outer joins emit them."""
-    seen_titles = rows.where(F.col("title").isNotNull()).select("title").distinct()
-    seen_series = rows.where(F.col("series").isNotNull()).select("series").distinct()
-    m = movies.join(seen_titles, "title", "left_anti").select(
-        "title", (F.col("runtime") / F.lit(60.0)).alias("runtime"))
-    s = series.join(seen_series, "series", "left_anti").select(
-        "series", (F.col("runtime") / F.lit(60.0)).alias("runtime"))
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    both = m.unionByName(s, allowMissingColumns=True)
-    return both.select(*[F.col(c).cast(types[c]) if c in both.columns
-                         else F.lit(None).cast(types[c]).alias(c) for c in media.MEDIA_COLUMNS])
-
-
 def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:00:00",
                           store: TableStore | None = None) -> DataFrame:
     """Replace only the changed people's rows in every stored table.
@@ -277,7 +263,7 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
         fresh = rebuilt.tables_of(job)
         for name in names:
             new_rows = fresh[name]
-            if store.exists(name):
+            if store.exists(name) and BUCKET in store.read(name, with_bucket=True).columns:
                 old = store.read(name, with_bucket=True)
                 kept = (old.join(buckets, BUCKET, "left_semi")
                         .join(people, "person_id", "left_anti").drop(BUCKET))
@@ -288,7 +274,7 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
                     kept = kept.where(F.col("person_id").isNotNull())
                     others = old.where(F.col("person_id").isNotNull()).drop(BUCKET)
                     everyone = others.join(people, "person_id", "left_anti").unionByName(new_rows)
-                    new_rows = new_rows.unionByName(_catalog_only_media(
+                    new_rows = new_rows.unionByName(media.catalog_only(
                         everyone, inputs["movie_runtimes"], inputs["series_runtimes"]))
                 staged = kept.select(*new_rows.columns).unionByName(new_rows).checkpoint()
                 touched = buckets.unionByName(

@@ -139,3 +139,5 @@ FROM daily d LEFT JOIN dates p
   ON d.person_id = p.person_id AND CAST(d.date AS TIMESTAMP) BETWEEN p.start AND p."end"
 GROUP BY ALL
 """
+
+PINGS_BY_DAY_SQL = _LABELLED_CTE + "SELECT *, CAST(datetime AS DATE) AS day FROM labelled"

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from termlens.functions.time import weekday, weekday_name
 from termlens.operators.dedup import keep_first
@@ -27,29 +28,44 @@ def viewings(pages: DataFrame, history: DataFrame) -> DataFrame:
     return a.unionByName(b, allowMissingColumns=True).select(*VIEWING_COLUMNS)
 
 
-def _full_outer(left: DataFrame, catalog: DataFrame, key: str, value: str) -> DataFrame:
-    """``left`` full-outer-joined with ``catalog`` on ``key`` (NULL never matches).
-
-    Written as a left join plus the catalogue rows whose key no left row has,
-    so the small catalogue can be a broadcast build side and NULL or popular
-    keys on the big side never gather in one partition.
-    """
-    cat = catalog.select(F.col(key).alias("_k"), F.col(value).alias(f"_{value}"))
-    joined = left.join(cat, left[key] == cat["_k"], "left").drop("_k")
-    seen = left.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
-    only = cat.join(seen, "_k", "left_anti").select(F.col("_k").alias(key), f"_{value}")
-    return joined.unionByName(only, allowMissingColumns=True)
+def catalog_only(view: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
+    """Catalogue rows whose key no viewing has, as the full outer joins emit
+    them: no person, date or flag, just the key and the runtime in hours."""
+    keys = view.select(F.inline(F.array(
+        F.struct(F.lit("title").alias("_kind"), F.col("title").alias("_key")),
+        F.struct(F.lit("series").alias("_kind"), F.col("series").alias("_key")),
+    ))).where(F.col("_key").isNotNull()).distinct()
+    m = movies.join(keys.where(F.col("_kind") == "title"),
+                    movies["title"] == F.col("_key"), "left_anti").select(
+        F.col("title"), (F.col("runtime") / F.lit(60.0)).alias("runtime"))
+    s = series.join(keys.where(F.col("_kind") == "series"),
+                    series["series"] == F.col("_key"), "left_anti").select(
+        F.col("series"), (F.col("runtime") / F.lit(60.0)).alias("runtime"))
+    types = {f.name: f.dataType for f in view.schema.fields}
+    types["runtime"] = DoubleType()
+    both = m.unionByName(s, allowMissingColumns=True)
+    return both.select(*[F.col(c).cast(types[c]) if c in both.columns
+                         else F.lit(None).cast(types[c]).alias(c) for c in MEDIA_COLUMNS])
 
 
 def media(view: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
-    """Viewings with runtimes in hours: the movie runtime when present, else the
-    series runtime. Catalogue rows matching nothing become rows with NULL person."""
-    m = _full_outer(view, movies.select("title", F.col("runtime").alias("movie_rt")),
-                    "title", "movie_rt")
-    s = _full_outer(m, series.select("series", F.col("runtime").alias("series_rt")),
-                    "series", "series_rt")
+    """Viewings full-outer-joined with the film catalogue on title, then with the
+    series catalogue on series; runtime in hours is the film runtime when
+    present, else the series runtime. Catalogue rows matching nothing become
+    rows with NULL person.
+
+    Written as left joins with the small catalogues (broadcast when small
+    enough, so NULL or popular titles never gather in one partition) plus the
+    catalogue rows that no viewing key matches. A repeated catalogue key
+    multiplies its matches, as in the full joins.
+    """
+    mv = movies.select(F.col("title").alias("_mt"), F.col("runtime").alias("_movie_rt"))
+    sr = series.select(F.col("series").alias("_ss"), F.col("runtime").alias("_series_rt"))
+    joined = (view.join(mv, view["title"] == mv["_mt"], "left")
+              .join(sr, F.col("series") == sr["_ss"], "left"))
     runtime = F.coalesce(F.col("_movie_rt"), F.col("_series_rt")) / F.lit(60.0)
-    return s.select(*VIEWING_COLUMNS, runtime.alias("runtime"))
+    matched = joined.select(*VIEWING_COLUMNS, runtime.alias("runtime"))
+    return matched.unionByName(catalog_only(view, movies, series))
 
 
 def media_consumption(med: DataFrame, dates: DataFrame) -> DataFrame:

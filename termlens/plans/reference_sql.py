@@ -8,8 +8,9 @@ from termlens.plans.academics import (
 )
 from termlens.plans.catalogs import BACKFILL_RUNTIMES_SQL
 from termlens.plans.location import (
-    DAILY_PLACES_SQL, HOME_VISITS_SQL, LABELLED_PINGS_SQL, PINGS_SQL, PLACES_SQL,
+    DAILY_PLACES_SQL, HOME_VISITS_SQL, LABELLED_PINGS_SQL, PINGS_BY_DAY_SQL, PINGS_SQL, PLACES_SQL,
 )
+from termlens.sources.exports import VALIDATE_EXPORTS_SQL
 
 REFERENCE_SQL = {
     "build_important_dates": IMPORTANT_DATES_SQL,
@@ -25,4 +26,9 @@ REFERENCE_SQL = {
     "daily_places": DAILY_PLACES_SQL,
     "home_visits": HOME_VISITS_SQL,
     "backfill_movie_runtimes": BACKFILL_RUNTIMES_SQL,
+    "validate_exports": VALIDATE_EXPORTS_SQL,
+    "stream_validate_exports": VALIDATE_EXPORTS_SQL,
+    "stream_ping_labels": LABELLED_PINGS_SQL,
+    "stream_daily_places": DAILY_PLACES_SQL,
+    "write_pings_by_day": PINGS_BY_DAY_SQL,
 }

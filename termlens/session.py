@@ -51,8 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder below the shared folder, one level per part."""
-    return "/".join([shared_dir(spark), "termlens", *parts])
+    """A folder below the shared folder, one level per part. The library version
+    is part of the path, so state written by another version is never reused."""
+    from termlens import __version__
+
+    return "/".join([shared_dir(spark), "termlens", __version__, *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:

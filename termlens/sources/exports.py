@@ -109,3 +109,32 @@ def validate_exports(files: DataFrame) -> DataFrame:
 def accepted_files(files: DataFrame, kind: str) -> DataFrame:
     """Files of one kind that pass their guard."""
     return files.where(F.col("kind") == kind).where(kind_reason(kind, F.col("content")).isNull())
+
+
+# Reference SQL (DuckDB, over the raw input tables) for ``validate_exports``.
+VALIDATE_EXPORTS_SQL = r"""
+WITH f AS (
+  SELECT file_id, person_id, kind,
+         CASE WHEN regexp_matches(content, '(?is)<title\b[^>]*>.*?</title\s*>')
+              THEN regexp_extract(content, '(?is)<title\b[^>]*>(.*?)</title\s*>', 1) END AS title,
+         list_transform(string_split(content, chr(10)), lambda l: rtrim(l, chr(13))) AS lines
+  FROM export_files),
+h AS (
+  SELECT *, list_transform(
+           regexp_extract_all(lines[1], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: regexp_replace(x, '^"(.*)"$', '\1')) AS hdr,
+         list_filter(lines[2:], lambda l: l <> '') AS rows
+  FROM f),
+r AS (
+  SELECT *, CASE
+    WHEN kind = 'card_statement' AND title IS DISTINCT FROM 'Transactions' THEN 'bad_title'
+    WHEN kind = 'viewing_page' AND title IS DISTINCT FROM 'Netflix' THEN 'bad_title'
+    WHEN kind = 'watch_history' AND NOT (list_contains(hdr, 'dtVisit') AND list_contains(hdr, 'sUrl')
+                                         AND list_contains(hdr, 'sTitle')) THEN 'no_header'
+    WHEN kind = 'watch_history' AND list_bool_or(list_transform(rows, lambda l: NOT coalesce(contains(
+           regexp_replace(regexp_extract_all(l, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)
+                          [list_position(hdr, 'sUrl')], '^"(.*)"$', '\1'), 'hbonow'), false)))
+      THEN 'foreign_url'
+  END AS reason FROM h)
+SELECT file_id, person_id, kind, reason IS NULL AS accepted, reason AS reject_reason FROM r
+"""
