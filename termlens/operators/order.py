@@ -1,0 +1,12 @@
+"""Ordering for display: ascending keys with missing values last."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sort_rows(df: DataFrame, keys: list[str], tiebreak: list[str] | None = None) -> DataFrame:
+    """A total order over ``keys`` then ``tiebreak``, NULLs last. Jobs never
+    sort before storing; this is for reports and previews only."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys + (tiebreak or [])])
