@@ -39,23 +39,36 @@ def profile_correlations(profile: DataFrame) -> DataFrame:
     return correlation_pairs(profile, "person_id", CORRELATED)
 
 
+# Relationships fitted on the term profile, as (y, x).
+PROFILE_FITS = [("hours_watched", "gpa"), ("gpa", "coffee_events"), ("gpa", "class_hours"),
+                ("gpa", "interviews")]
+
+
 def term_trends(attendance: DataFrame, gpa_series: DataFrame, profile: DataFrame) -> DataFrame:
-    """Least-squares lines per person for the six plotted relationships."""
-    fits = [
-        (attendance.where(F.col("semester").isNotNull()), "attendance", "semester", "semester"),
-        (gpa_series, "gpa", "semester_no", "semester"),
-        (profile, "hours_watched", "gpa", "gpa"),
-        (profile, "gpa", "coffee_events", "coffee_events"),
-        (profile, "gpa", "class_hours", "class_hours"),
-        (profile, "gpa", "interviews", "interviews"),
+    """Least-squares lines per person for the six plotted relationships.
+
+    The four fits on the term profile are one aggregation over profile rows
+    unpivoted into (relationship, y, x) triples, so the profile is read once.
+    """
+    pairs = profile.select("person_id", F.inline(F.array(*[
+        F.struct(F.lit(y).alias("y"), F.lit(x).alias("x"),
+                 F.col(y).cast("double").alias("yv"), F.col(x).cast("double").alias("xv"))
+        for y, x in PROFILE_FITS])))
+    parts = [
+        linear_fit(attendance.where(F.col("semester").isNotNull())
+                   .select("person_id", F.lit("attendance").alias("y"),
+                           F.lit("semester").alias("x"), F.col("attendance").alias("yv"),
+                           F.col("semester").alias("xv")), ["person_id", "y", "x"], "yv", "xv"),
+        linear_fit(gpa_series.select("person_id", F.lit("gpa").alias("y"),
+                                     F.lit("semester").alias("x"), F.col("gpa").alias("yv"),
+                                     F.col("semester_no").alias("xv")),
+                   ["person_id", "y", "x"], "yv", "xv"),
+        linear_fit(pairs, ["person_id", "y", "x"], "yv", "xv"),
     ]
-    out = None
-    for df, y, x, x_name in fits:
-        part = linear_fit(df, ["person_id"], y, x).select(
-            "person_id", F.lit(y).alias("y"), F.lit(x_name).alias("x"),
-            "n", "slope", "intercept", "r2")
-        out = part if out is None else out.unionByName(part)
-    return out
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("person_id", "y", "x", "n", "slope", "intercept", "r2")
 
 
 def profile_minmax(profile: DataFrame) -> DataFrame:
