@@ -58,7 +58,10 @@ def native_starts(start: Column, rule: Column, horizon_days: int) -> Column:
     interval = F.greatest(F.coalesce(_part(rule, "INTERVAL").try_cast("int"), F.lit(1)), F.lit(1))
     weekly = freq == "WEEKLY"
     k_until = F.floor(F.timestamp_diff("SECOND", start, _until(_part(rule, "UNTIL"))) / 86400)
-    k_count = F.when(weekly, count * 7 * interval + 7).otherwise(count * interval)
+    # Enough candidate days for COUNT occurrences: a week per occurrence when
+    # BYDAY thins the days out, one interval per occurrence otherwise.
+    k_count = F.when(weekly | byday_text.isNotNull(), count * 7 * interval + 7).otherwise(
+        count * interval)
     wkst = F.coalesce(_day_index(_part(rule, "WKST")), F.lit(1))
 
     def expand(p):

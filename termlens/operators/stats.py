@@ -73,9 +73,10 @@ def linear_fit(df: DataFrame, keys: list[str], y: str, x: str) -> DataFrame:
     )
 
 
-def minmax_scale(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
-    """``(v − min) / (max − min)`` within each key; NULL when v is NULL or max = min.
-    ``columns`` maps input columns to output names."""
+def minmax_scale(df: DataFrame, key: str, columns: dict[str, str]) -> list[Column]:
+    """Columns ``(v − min) / (max − min)`` within each key, for a ``select`` on
+    ``df``; NULL when v is NULL or max = min. ``columns`` maps input columns to
+    output names."""
     w = Window.partitionBy(key)
     out = []
     for src, dst in columns.items():
@@ -86,7 +87,7 @@ def minmax_scale(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
 
 
 def zscore(df: DataFrame, key: str, columns: list[str]) -> list[Column]:
-    """``(v − mean) / sd`` within each key with the sample sd; NULL for v NULL,
+    """Columns ``(v − mean) / sd`` within each key, for a ``select`` on ``df``, with the sample sd; NULL for v NULL,
     fewer than two values, or sd 0."""
     w = Window.partitionBy(key)
     out = []

@@ -42,14 +42,12 @@ def _report(store: TableStore, names: list[str]) -> DataFrame:
 
 
 def register_academic_views(store: TableStore, m: ActivityModel) -> None:
-    spark = store.spark
     dates = _stored_or(store, "important_dates", m.important_dates)
     academics.term_gpa(_stored_or(store, "transcript", m.transcript)).createOrReplaceTempView("term_gpa")
     academics.class_hours(_stored_or(store, "schedule", m.schedule), dates
                           ).createOrReplaceTempView("class_hours")
     academics.interview_counts(_stored_or(store, "email", m.email), dates
                                ).createOrReplaceTempView("interview_counts")
-    del spark
 
 
 def run_academics(store: TableStore, m: ActivityModel) -> list[str]:

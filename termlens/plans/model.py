@@ -16,10 +16,10 @@ from termlens.plans import academics, catalogs, finance, location, media, profil
 from termlens.sources.calendar import calendar_events
 from termlens.sources.card import card_statements
 from termlens.sources.exports import validate_exports
-from termlens.sources.ledger import LEDGER_LINE_COLUMNS, ledger_lines
+from termlens.sources.ledger import ledger_lines
 from termlens.sources.location import geofences, location_history
 from termlens.sources.mailbox import mail_headers
-from termlens.sources.tables import Inputs
+from termlens.sources.tables import Inputs, spread
 from termlens.sources.viewing import history_visits, viewing_pages
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ class ActivityModel:
     # Exports
     @cached_property
     def files(self) -> DataFrame:
-        return self.inputs["export_files"]
+        return spread(self.inputs["export_files"], "file_id")
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -96,7 +96,7 @@ class ActivityModel:
     # Location
     @cached_property
     def pings(self) -> DataFrame:
-        return location_history(self.inputs["location_pings"])
+        return location_history(spread(self.inputs["location_pings"]))
 
     @cached_property
     def places(self) -> DataFrame:
@@ -209,5 +209,3 @@ class ActivityModel:
             return {"media": self.media}
         raise ValueError(f"unknown load job {job!r}")
 
-
-LEDGER_COLUMNS = LEDGER_LINE_COLUMNS

@@ -50,8 +50,6 @@ def test_weekly_rule_keeps_utc_time_across_dst(files):
 
 
 def test_rule_parts(spark):
-    rows = [(1, 1, 1, "x", dt.datetime(2024, 1, 3, 9), dt.datetime(2024, 1, 3, 10), rule)
-            for rule in []]
     events = spark.createDataFrame(
         [(1, 1, i, "x y z", dt.datetime(2024, 1, 3, 9), dt.datetime(2024, 1, 3, 10), rule)
          for i, rule in enumerate([
@@ -62,7 +60,6 @@ def test_rule_parts(spark):
          ], start=1)],
         "person_id bigint, file_id bigint, event_no int, summary string, start timestamp_ntz, "
         "`end` timestamp_ntz, rrule string")
-    del rows
     occ = expand_recurrences(events).collect()
     by = {}
     for r in occ:

@@ -77,9 +77,9 @@ def test_coffee_spend_and_weekdays(spark, fin):
     assert days == {"Mon": 2, "Tue": 1, "Wed": 1}
     up = finance.weekday_uplift(fin).first()
     assert up.monday == 2 and up.uplift_pct == pytest.approx(50.0)
+    ledger_only = export_files(spark, [(1, P, "ledger", LEDGER)])
     changed = finance.coffee_updates(finance.finance_rows(
-        finance.collapse_transactions(ledger_lines(export_files(spark, [(1, P, "ledger", LEDGER)]))),
-        finance.classify_card(card_statements(export_files(spark, []))) if False else
-        finance.classify_card(card_statements(export_files(spark, [(9, P, "ledger", "")])))))
+        finance.collapse_transactions(ledger_lines(ledger_only)),
+        finance.classify_card(card_statements(ledger_only))))
     assert {r.description for r in changed.collect()} == {"STARBUCKS 12", "Coffee refund",
                                                           "COFFEE BAR"}
