@@ -16,7 +16,7 @@ from termlens.plans.catalogs import backfill_runtimes
 from termlens.plans.model import ActivityModel
 from termlens.schemas import LOCATION, LOCATION_BY_DAY
 from termlens.session import fresh_dir
-from termlens.sinks import TableStore, write_csv_catalog
+from termlens.sinks import TableStore, completed_or_new, write_csv_catalog
 from termlens.sources.tables import Inputs
 
 JOBS = {"a": "academics", "l": "location", "f": "finances", "m": "media"}
@@ -173,17 +173,19 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
     from the recorded lookups and write both as header CSV to new folders.
 
     A run writes into ``out`` (a new folder by default). A catalogue already
-    completely written there is reused, so restarting after a stop does not
-    refill titles that were done.
+    completely written there is reused, so restarting with the same ``out``
+    after a stop does not refill titles that were done; an unfinished write is
+    left in place and the catalogue is written to the next attempt folder.
     """
     out = out or fresh_dir(spark, "catalogs")
     m = ActivityModel(spark, root)
     inputs = Inputs(spark, root)
     store = TableStore(spark, out)
-    series_path, movies_path = store.table_path("series_runtimes"), store.table_path("movie_runtimes")
-    if not store.complete("series_runtimes"):
+    series_path, series_done = completed_or_new(store, "series_runtimes")
+    if not series_done:
         write_csv_catalog(m.series_catalog, series_path)
-    if not store.complete("movie_runtimes"):
+    movies_path, movies_done = completed_or_new(store, "movie_runtimes")
+    if not movies_done:
         write_csv_catalog(backfill_runtimes(m.movie_catalog, inputs["title_lookups"]), movies_path)
     s = spark.read.schema("series string, runtime int").option("header", True).csv(series_path)
     f = spark.read.schema("title string, runtime int").option("header", True).csv(movies_path)

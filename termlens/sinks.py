@@ -61,6 +61,15 @@ class TableStore:
         except Exception:
             return False
 
+    def exists_any(self, name: str) -> bool:
+        """Whether anything was written to the table's folder."""
+        try:
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+                self.table_path(name)).select("path").limit(1).collect()
+            return True
+        except Exception:
+            return False
+
     def complete(self, name: str) -> bool:
         """Whether a write of the table finished (its commit marker exists)."""
         try:
@@ -86,6 +95,18 @@ class TableStore:
 
 
 def write_csv_catalog(df: DataFrame, path: str) -> None:
-    """Save a runtime catalogue as header CSV. The path is new for each run; an
-    unfinished write left there by a stopped run is replaced."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Save a runtime catalogue as header CSV to a path that does not exist yet."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
+
+
+def completed_or_new(store: "TableStore", name: str, attempts: int = 100) -> tuple[str, bool]:
+    """The folder of a finished write of ``name`` in the store, or the first
+    unused attempt folder for a new write. An unfinished folder left by a
+    stopped run is skipped and kept as it is."""
+    for i in range(attempts):
+        candidate = name if i == 0 else f"{name}.{i}"
+        if store.complete(candidate):
+            return store.table_path(candidate), True
+        if not store.exists_any(candidate):
+            return store.table_path(candidate), False
+    raise RuntimeError(f"no free attempt folder for {name} below {store.path}")
