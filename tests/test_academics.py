@@ -108,6 +108,7 @@ def test_mail_headers_email_and_interviews(files, dates):
 
 
 def test_header_variants(spark):
+    # A made-up mailbox with unusual header forms.
     box = "\n".join([
         "preamble line",
         "From x Mon Jan  1 00:00:00 2024",
@@ -140,6 +141,7 @@ def test_term_measures(spark, dates):
 
 
 def test_bad_period_dates_give_null(spark):
+    # A made-up period line with an impossible and a badly padded date.
     d = academics.important_dates(table(spark, "term_periods", [
         (1, "T", 1, "class", "2024-02-30", "2024-3-01")])).first()
     assert d.start is None and d.end is None

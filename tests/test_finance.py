@@ -60,6 +60,7 @@ def test_card_rows_and_rules(files):
 
 
 def test_substring_rules_are_bare(spark):
+    # A made-up card row whose terminal name only contains a coffee marker.
     rows = spark.createDataFrame(
         [(1, 1, 1, None, "MATH-CAFE", None, Decimal("-1.00"))],
         "person_id bigint, file_id bigint, row_no int, date timestamp_ntz, description string, "

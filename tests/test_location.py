@@ -17,6 +17,7 @@ P = 7
 def pings(spark):
     rows = [(P, 1, ms, None, lat, lon, acc, None, None, None, None) for ms, lat, lon, acc in PINGS]
     rows.append((P, 1, None, "2024-03-04T14:30:00.000Z", 434745120, -805440760, 5, None, None, None, None))
+    # Made-up pings: one with only ISO text time, one with unreadable time at (0, 0).
     rows.append((P, 1, "junk", None, 0, 0, None, None, None, None, None))
     return location_history(table(spark, "location_pings", rows))
 

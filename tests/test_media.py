@@ -14,6 +14,7 @@ P = 7
 
 @pytest.fixture(scope="module")
 def files(spark):
+    # Made-up exports: a page with a wrong title, a history with a foreign URL, a headerless CSV.
     foreign = HISTORY + "2024-02-13 20:00:00,https://other.example/watch?v=1,X,Chrome,1\n"
     return export_files(spark, [
         (1, P, "viewing_page", viewing_page(VIEW_TITLES)),
