@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from termlens.functions.time import whole_seconds
 
 
+PERIOD_COLUMNS = ("term", "semester", "period")
+
+
 def _month(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
@@ -39,15 +42,19 @@ def assign_period(facts: DataFrame, periods: DataFrame, ts: str,
     NULL in the ``keep`` columns. ``periods`` needs ``person_id, start, end``.
     The bound columns come back as ``period_start`` and ``period_end``.
     """
+    # The period side always carries the same columns, so every view that joins
+    # the same periods shares one build side (Spark reuses the exchange).
+    carried = [c for c in PERIOD_COLUMNS if c in periods.columns]
     p = period_buckets(periods).select(
         F.col("person_id").alias("_p_person"), F.col("bucket").alias("_p_bucket"),
         F.col("start").alias("period_start"), F.col("end").alias("period_end"),
-        *[F.col(c) for c in keep])
+        *[F.col(c) for c in carried])
     t = whole_seconds(F.col(ts))
     f = facts.withColumn("_t", t).withColumn("_bucket", _month(F.col("_t")))
     cond = ((f["person_id"] == p["_p_person"]) & (f["_bucket"] == p["_p_bucket"])
             & (f["_t"] >= p["period_start"]) & (f["_t"] <= p["period_end"]))
-    return f.join(p, cond, "left").drop("_t", "_bucket", "_p_person", "_p_bucket")
+    unused = [c for c in carried if c not in keep]
+    return f.join(p, cond, "left").drop("_t", "_bucket", "_p_person", "_p_bucket", *unused)
 
 
 def meeting_days(meetings: DataFrame) -> DataFrame:
