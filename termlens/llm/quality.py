@@ -90,7 +90,7 @@ def _forward(layers: tuple[np.ndarray, ...], x: np.ndarray) -> tuple[np.ndarray,
     return hidden, hidden @ layers[2] + layers[3]
 
 
-def fit_quality(texts: pa.Array, labels: np.ndarray, rounds: int = 60) -> QualityModel:
+def fit_quality(texts: pa.Array, labels: np.ndarray, steps: int = 7000) -> QualityModel:
     """Fit on labelled texts. Without both labels every text gets the labels' mean."""
     vectors, rng = word_vectors(texts), np.random.default_rng(3)
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -102,18 +102,19 @@ def fit_quality(texts: pa.Array, labels: np.ndarray, rounds: int = 60) -> Qualit
     x = (x - centre) / spread
     order = rng.permutation(len(x))
     left_out, own = order[:len(x) // 5], order[len(x) // 5:]
-    first, second, steps = [np.zeros_like(p) for p in layers], [np.zeros_like(p) for p in layers], 0
-    for _ in range(rounds):
-        for batch in np.array_split(rng.permutation(own), max(1, len(own) // 64)):
-            hidden, logit = _forward(layers, x[batch])
-            error = (sigmoid(logit) - labels[batch]) / len(batch)
-            back = error[:, None] * layers[2] * (1 - hidden ** 2)
-            slopes = [x[batch].T @ back + 1e-4 * layers[0], back.sum(0), hidden.T @ error + 1e-4 * layers[2], error.sum()]
-            steps += 1
-            for k, slope in enumerate(slopes):
-                first[k] = 0.9 * first[k] + 0.1 * slope
-                second[k] = 0.999 * second[k] + 0.001 * slope ** 2
-                layers[k] = layers[k] - 0.004 * (first[k] / (1 - 0.9 ** steps)) / (np.sqrt(second[k] / (1 - 0.999 ** steps)) + 1e-8)
+    first, second = [np.zeros_like(p) for p in layers], [np.zeros_like(p) for p in layers]
+    for step in range(1, steps + 1):
+        batch = rng.choice(own, min(64, len(own)), replace=False, shuffle=False)
+        inputs = x[batch]
+        inputs[rng.random(len(batch)) < 0.5, :SIZE] = 0  # what a text is about must not hide how it is written
+        hidden, logit = _forward(layers, inputs)
+        error = (sigmoid(logit) - labels[batch]) / len(batch)
+        back = error[:, None] * layers[2] * (1 - hidden ** 2)
+        slopes = [inputs.T @ back + 1e-4 * layers[0], back.sum(0), hidden.T @ error + 1e-4 * layers[2], error.sum()]
+        for k, slope in enumerate(slopes):
+            first[k] = 0.9 * first[k] + 0.1 * slope
+            second[k] = 0.999 * second[k] + 0.001 * slope ** 2
+            layers[k] = layers[k] - 0.004 * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
     logit, truth = _forward(layers, x[left_out])[1], labels[left_out]
     choices = np.geomspace(0.25, 8, 41)
     loss = [np.logaddexp(0, -np.where(truth > 0, logit, -logit) / t).mean() for t in choices] if len(truth) else [0]

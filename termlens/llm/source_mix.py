@@ -79,9 +79,9 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     mix = mix_sources(docs, id_col, text_col, **options)
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0))
-    ours = mix.select(F.col(id_col).alias("id_"), "copies", F.row_number().over(
-        Window.partitionBy(id_col).orderBy("size", "copies")).alias("n_"))
-    numbered = docs.withColumn("row_", F.row_number().over(Window.partitionBy(id_col).orderBy(size)))
-    return (numbered.join(ours.where("copies > 0"), F.col(id_col).eqNullSafe(F.col("id_")) & (F.col("row_") == F.col("n_")))
-            .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    ours = mix.select(F.col(id_col).alias("_mix_id"), F.col("copies").alias("_mix_copies"), F.row_number().over(
+        Window.partitionBy(id_col).orderBy("size", "copies")).alias("_mix_n")).where("_mix_copies > 0")
+    numbered = docs.withColumn("_mix_row", F.row_number().over(Window.partitionBy(id_col).orderBy(size)))
+    return (numbered.join(ours, F.col(id_col).eqNullSafe(F.col("_mix_id")) & (F.col("_mix_row") == F.col("_mix_n")))
+            .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
+            .select(*docs.columns))
