@@ -59,8 +59,9 @@ def day_end(date: Column) -> Column:
 
 
 def to_utc(wall: Column, zone: Column) -> Column:
-    """Wall time in ``zone`` (an IANA name) as UTC wall time."""
-    return F.convert_timezone(zone, F.lit("UTC"), wall)
+    """Wall time in ``zone`` (an IANA name) as UTC wall time; NULL for an unknown zone."""
+    known = F.try_to_timestamp(F.concat(F.lit("2000-01-01 "), zone), F.lit("yyyy-MM-dd VV")).isNotNull()
+    return F.when(known, F.convert_timezone(F.when(known, zone).otherwise("UTC"), F.lit("UTC"), wall))
 
 
 def whole_seconds(ts: Column) -> Column:

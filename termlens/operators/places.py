@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from termlens.functions.geo import sphere_distance
 
 
+#: Parts that each person's points are dealt into, so a very busy person isn't one task.
+PARTS = 32
+
+
 def place_sets(places: DataFrame) -> DataFrame:
-    """Each person's geofences as one small array, the build side of the labelling join."""
+    """Each person's geofences as one small array for every part of the person's
+    points, the build side of the labelling join."""
     return places.groupBy(F.col("person_id").alias("_g_person")).agg(
-        F.collect_list(F.struct("latitude", "longitude", "radius", "name")).alias("_fences"))
+        F.collect_list(F.struct("latitude", "longitude", "radius", "name")).alias("_fences")).withColumn(
+        "_g_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
 
 
 def label_places(points: DataFrame, places: DataFrame) -> DataFrame:
@@ -23,7 +29,8 @@ def label_places(points: DataFrame, places: DataFrame) -> DataFrame:
     fence is picked with higher-order functions inside the same stage.
     """
     g = place_sets(places)
-    j = points.join(g, points["person_id"] == g["_g_person"], "left")
+    part = F.pmod(F.xxhash64(points["latitude"], points["longitude"]), F.lit(PARTS))
+    j = points.join(g, (points["person_id"] == g["_g_person"]) & (part == g["_g_part"]), "left")
     lat, lon = F.col("latitude"), F.col("longitude")
     hits = F.filter(
         F.transform(F.col("_fences"), lambda f: F.named_struct(
@@ -32,4 +39,4 @@ def label_places(points: DataFrame, places: DataFrame) -> DataFrame:
         lambda h: h["d"] < h["radius"])
     best = F.array_min(F.transform(hits, lambda h: F.named_struct(
         F.lit("d"), h["d"], F.lit("name"), h["name"])))
-    return j.withColumn("name", best["name"]).drop("_g_person", "_fences")
+    return j.withColumn("name", best["name"]).drop("_g_person", "_g_part", "_fences")

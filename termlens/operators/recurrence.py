@@ -26,6 +26,19 @@ NATIVE_PARTS = {"FREQ", "INTERVAL", "BYDAY", "WKST", "COUNT", "UNTIL"}
 DEFAULT_HORIZON_DAYS = 730
 
 
+FREQUENCIES = "SECONDLY|MINUTELY|HOURLY|DAILY|WEEKLY|MONTHLY|YEARLY"
+
+
+def clean_rule(rule: Column) -> Column:
+    """A rule in upper case, without blanks and without separators at its ends."""
+    return F.nullif(F.regexp_replace(F.upper(rule), r"\s+|^[\s;]+|[\s;]+$", ""), F.lit(""))
+
+
+def is_readable_rule(rule: Column) -> Column:
+    """Whether the rule names how often it repeats, without which it means nothing."""
+    return clean_rule(rule).rlike(rf"(^|;)FREQ=({FREQUENCIES})(;|$)")
+
+
 def _part(rule: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(rule, rf"(?:^|;){name}=([^;]*)", 1), F.lit(""))
 
@@ -124,15 +137,12 @@ def expand_recurrences(events: DataFrame, horizon_days: int = DEFAULT_HORIZON_DA
     the start. Each occurrence lasts as long as the event.
     """
     rule = F.col("rrule")
+    events = events.withColumn("rrule", clean_rule(rule))
     native = rule.isNull() | is_native_rule(rule)
     starts_native = F.when(rule.isNull(), F.array(F.col("start"))).otherwise(
         native_starts(F.col("start"), rule, horizon_days))
-    # The Python fallback joins the plan only when some rule needs it.
-    if events.where(~native).isEmpty():
-        starts = starts_native
-    else:
-        general = _general_occurrences(F.col("start"), F.when(~native, rule), F.lit(horizon_days))
-        starts = F.when(native, starts_native).otherwise(general)
+    general = _general_occurrences(F.col("start"), F.when(~native, rule), F.lit(horizon_days))
+    starts = F.when(native, starts_native).otherwise(general)
     occ = events.select("person_id", "file_id", "event_no", "summary", "start", "end",
                         starts.alias("occ"))
     length = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end"))

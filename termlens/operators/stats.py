@@ -98,40 +98,43 @@ def zscore(df: DataFrame, key: str, columns: list[str]) -> list[Column]:
     return out
 
 
+def _binomial_quantiles(n: int, p: float, levels: tuple[float, ...]) -> list[int]:
+    """For each level the least number of successes in n trials that is not exceeded with that chance."""
+    if p in (0.0, 1.0):
+        return [int(n * p)] * len(levels)
+    logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1)))])
+    k = np.arange(n + 1)
+    chance = np.exp(logs[n] - logs[k] - logs[n - k] + k * np.log(p) + (n - k) * np.log1p(-p))
+    return [int(np.searchsorted(np.cumsum(chance), level - 1e-12)) for level in levels]
+
+
 def _bootstrap_schema():
     return StructType([StructField("lower", DoubleType()), StructField("upper", DoubleType())])
 
 
 @F.pandas_udf(_bootstrap_schema())
-def _bootstrap_bounds(n: pd.Series, mean: pd.Series, resamples: pd.Series,
-                      seed: pd.Series) -> pd.DataFrame:
+def _bootstrap_bounds(n: pd.Series, mean: pd.Series) -> pd.DataFrame:
     lower, upper = [], []
-    for k, p, r, s in zip(n, mean, resamples, seed):
+    for k, p in zip(n, mean):
         if k is None or pd.isna(p) or k <= 0:
             lower.append(None)
             upper.append(None)
             continue
-        rng = np.random.default_rng(int(s) & 0x7FFFFFFFFFFFFFFF)
-        # Resampling k rows of 0/1 values with replacement: the count of ones is
-        # Binomial(k, p), so each resampled mean is one binomial draw over k.
-        means = rng.binomial(int(k), float(p), size=int(r)) / float(k)
-        lo, hi = np.percentile(means, [2.5, 97.5], method="inverted_cdf")
-        lower.append(float(min(lo, p)))
-        upper.append(float(max(hi, p)))
+        lo, hi = _binomial_quantiles(int(k), float(p), (0.025, 0.975))
+        lower.append(min(lo / k, p))
+        upper.append(max(hi / k, p))
     return pd.DataFrame({"lower": lower, "upper": upper})
 
 
-def bootstrap_mean_interval(df: DataFrame, keys: list[str], value: str,
-                            resamples: int = 1000) -> DataFrame:
-    """Per group of 0/1 values: n, the exact mean, and 2.5th and 97.5th
-    percentiles of the mean over ``resamples`` random resamples of n rows.
+def bootstrap_mean_interval(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group of 0/1 values: n, the exact mean, and the 2.5th and 97.5th
+    percentiles of the mean of n rows drawn with replacement.
 
-    Groups are first reduced to ``(n, mean)`` by Spark; the resampling then
-    runs per group in an Arrow-batched UDF, seeded from the group key so a rerun
-    gives the same bounds.
+    The number of ones in such a resample is binomial, so the percentiles that
+    more and more resamples approach are computed directly. Spark reduces each
+    group to ``(n, mean)`` first.
     """
     g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                               F.avg(F.col(value).cast("double")).alias("mean"))
-    seed = F.xxhash64(*[F.col(k) for k in keys])
-    b = _bootstrap_bounds(F.col("n"), F.col("mean"), F.lit(resamples), seed)
+    b = _bootstrap_bounds(F.col("n"), F.col("mean"))
     return g.select(*keys, "n", "mean", b["lower"].alias("lower"), b["upper"].alias("upper"))

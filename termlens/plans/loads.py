@@ -16,7 +16,7 @@ from termlens.plans.catalogs import backfill_runtimes
 from termlens.plans.model import ActivityModel
 from termlens.schemas import LOCATION, LOCATION_BY_DAY
 from termlens.session import fresh_dir
-from termlens.sinks import TableStore, completed_or_new, write_csv_catalog
+from termlens.sinks import CATALOG_CSV, TableStore, completed_or_new, write_csv_catalog
 from termlens.sources.tables import Inputs
 
 JOBS = {"a": "academics", "l": "location", "f": "finances", "m": "media"}
@@ -29,10 +29,6 @@ def _quarantine(store: TableStore, m: ActivityModel) -> None:
                 .select("person_id", "file_id", "event_no", "summary", "reject_reason"))
 
 
-def _stored_or(store: TableStore, name: str, fallback: DataFrame) -> DataFrame:
-    return store.read(name) if store.exists(name) else fallback
-
-
 def _report(store: TableStore, names: list[str]) -> DataFrame:
     out = None
     for n in names:
@@ -41,13 +37,34 @@ def _report(store: TableStore, names: list[str]) -> DataFrame:
     return out
 
 
-def register_academic_views(store: TableStore, m: ActivityModel) -> None:
-    dates = _stored_or(store, "important_dates", m.important_dates)
-    academics.term_gpa(_stored_or(store, "transcript", m.transcript)).createOrReplaceTempView("term_gpa")
-    academics.class_hours(_stored_or(store, "schedule", m.schedule), dates
-                          ).createOrReplaceTempView("class_hours")
-    academics.interview_counts(_stored_or(store, "email", m.email), dates
-                               ).createOrReplaceTempView("interview_counts")
+def register_views(store: TableStore, m: ActivityModel) -> None:
+    """Register every view over the tables as they are stored now.
+
+    A view reads the files its table had when it was registered, so this runs
+    after every write. A view whose own table isn't stored yet is left out.
+    """
+    stored = {name: store.read(name) for names in UPSERT_TABLES.values() for name in names if store.exists(name)}
+    dates = stored.get("important_dates", m.important_dates)
+    views = {}
+    if "transcript" in stored:
+        views["term_gpa"] = academics.term_gpa(stored["transcript"])
+    if "schedule" in stored:
+        views["class_hours"] = academics.class_hours(stored["schedule"], dates)
+    if "email" in stored:
+        views["interview_counts"] = academics.interview_counts(stored["email"], dates)
+    if "location" in stored:
+        loc = store.read("location", LOCATION)
+        views["event_attendance"] = location.event_attendance(
+            location.pings_during_classes(loc, stored.get("schedule", m.schedule)))
+        views["term_attendance"] = location.term_attendance(views["event_attendance"], dates)
+        views["daily_places"] = location.daily_places(loc)
+        views["home_visits"] = location.home_visits(views["daily_places"], dates)
+    if "finances" in stored:
+        views["coffee_spend"] = finance.coffee_spend(stored["finances"], dates)
+    if "media" in stored:
+        views["media_consumption"] = media.media_consumption(stored["media"], dates)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
 
 
 def run_academics(store: TableStore, m: ActivityModel) -> list[str]:
@@ -55,7 +72,7 @@ def run_academics(store: TableStore, m: ActivityModel) -> list[str]:
     for name, df in tables.items():
         store.write(name, df)
     _quarantine(store, m)
-    register_academic_views(store, m)
+    register_views(store, m)
     return list(tables)
 
 
@@ -63,31 +80,32 @@ def run_location(store: TableStore, m: ActivityModel) -> list[str]:
     store.write("location", m.location)
     store.write("important_locations", m.places)
     write_pings_by_day_to(store, store.read("location", LOCATION))
-    loc = store.read("location", LOCATION)
-    dates = _stored_or(store, "important_dates", m.important_dates)
-    sched = _stored_or(store, "schedule", m.schedule)
-    att = location.event_attendance(location.pings_during_classes(loc, sched))
-    att.createOrReplaceTempView("event_attendance")
-    location.term_attendance(att, dates).createOrReplaceTempView("term_attendance")
-    daily = location.daily_places(loc)
-    daily.createOrReplaceTempView("daily_places")
-    location.home_visits(daily, dates).createOrReplaceTempView("home_visits")
+    register_views(store, m)
     return ["location", "important_locations"]
 
 
 def run_finances(store: TableStore, m: ActivityModel) -> list[str]:
     store.write("finances", m.finances)
     _quarantine(store, m)
-    dates = _stored_or(store, "important_dates", m.important_dates)
-    finance.coffee_spend(store.read("finances"), dates).createOrReplaceTempView("coffee_spend")
+    register_views(store, m)
     return ["finances"]
 
 
+def known_runtimes(inputs: Inputs) -> DataFrame:
+    """The runtime catalogues as one table, kept beside the media table built from them."""
+    return (inputs["movie_runtimes"].select(F.lit("movie").alias("catalog"), F.col("title").alias("name"), "runtime")
+            .unionByName(inputs["series_runtimes"].select(F.lit("series").alias("catalog"), F.col("series").alias("name"), "runtime")))
+
+
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def run_media(store: TableStore, m: ActivityModel) -> list[str]:
     store.write("media", m.media)
+    store.write("media_runtimes", known_runtimes(m.inputs))
     _quarantine(store, m)
-    dates = _stored_or(store, "important_dates", m.important_dates)
-    media.media_consumption(store.read("media"), dates).createOrReplaceTempView("media_consumption")
+    register_views(store, m)
     return ["media"]
 
 
@@ -156,15 +174,15 @@ def run_loads(spark: SparkSession, root: str, flags=(), store: TableStore | None
     for f in invalid:
         logging.getLogger("termlens").warning("invalid flag %r skipped", f)
     m = ActivityModel(spark, root)
-    out = None
+    schema = "step int, job string, table_name string, row_count bigint"
+    out = spark.createDataFrame([], schema)
     for step, code in enumerate(codes, start=1):
         job = JOBS[code]
         names = RUNNERS[job](store, m)
         counts = {n: store.read(n).count() for n in names}
         part = spark.createDataFrame(
-            [(step, job, n, counts[n]) for n in names],
-            "step int, job string, table_name string, row_count bigint")
-        out = part if out is None else out.unionByName(part)
+            [(step, job, n, counts[n]) for n in names], schema)
+        out = out.unionByName(part)
     return out
 
 
@@ -187,8 +205,8 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
     movies_path, movies_done = completed_or_new(store, "movie_runtimes")
     if not movies_done:
         write_csv_catalog(backfill_runtimes(m.movie_catalog, inputs["title_lookups"]), movies_path)
-    s = spark.read.schema("series string, runtime int").option("header", True).csv(series_path)
-    f = spark.read.schema("title string, runtime int").option("header", True).csv(movies_path)
+    s = spark.read.schema("series string, runtime int").options(**CATALOG_CSV).csv(series_path)
+    f = spark.read.schema("title string, runtime int").options(**CATALOG_CSV).csv(movies_path)
     return (s.select(F.lit("series").alias("catalog"), F.col("series").alias("name"), "runtime")
             .unionByName(f.select(F.lit("movie").alias("catalog"), F.col("title").alias("name"),
                                   "runtime")))
@@ -245,7 +263,8 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
     rows (no person) are recomputed. Only the person buckets of changed people
     are rewritten: their new content is checkpointed to the shared folder and
     then replaces those bucket folders. A table whose new content would leave a
-    touched bucket empty is rewritten whole, so no stale bucket survives.
+    touched bucket empty is rewritten whole, so no stale bucket survives. A
+    table that isn't stored yet is built from the inputs of all people.
     Returns one row per stored table and changed person with the rows now stored.
     """
     from termlens.sinks import BUCKET, person_bucket
@@ -256,6 +275,10 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
     shared_dir(spark)
     people = changed_people(spark, root, since, store).checkpoint()
     rebuilt = ActivityModel(spark, root, inputs=PersonInputs(spark, root, people))
+    whole_model = ActivityModel(spark, root)
+    # New runtimes concern people whose exports didn't change, so the media table is then built anew.
+    stale_media = not store.exists("media_runtimes") or not _same_rows(
+        store.read("media_runtimes"), known_runtimes(whole_model.inputs))
     buckets = people.select(person_bucket(F.col("person_id")).alias(BUCKET)).distinct()
     inputs = Inputs(spark, root)
     report = None
@@ -263,7 +286,8 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
         fresh = rebuilt.tables_of(job)
         for name in names:
             new_rows = fresh[name]
-            if store.exists(name) and BUCKET in store.read(name, with_bucket=True).columns:
+            current = store.exists(name) and not (name == "media" and stale_media)
+            if current and BUCKET in store.read(name, with_bucket=True).columns:
                 old = store.read(name, with_bucket=True)
                 kept = (old.join(buckets, BUCKET, "left_semi")
                         .join(people, "person_id", "left_anti").drop(BUCKET))
@@ -290,13 +314,14 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
                              .select(*staged.columns).unionByName(staged)).checkpoint()
                     store.write(name, whole)
             else:
-                store.write(name, new_rows)
+                store.write(name, whole_model.tables_of(job)[name])
             counts = (store.read(name).join(people, "person_id", "left_semi")
                       .groupBy("person_id").agg(F.count(F.lit(1)).alias("_c")))
             part = people.join(counts, "person_id", "left").select(
                 F.lit(name).alias("table_name"), "person_id",
                 F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("row_count"))
             report = part if report is None else report.unionByName(part)
-    if store.exists("location"):
-        write_pings_by_day_to(store, store.read("location", LOCATION))
+    store.write("media_runtimes", known_runtimes(whole_model.inputs))
+    write_pings_by_day_to(store, store.read("location", LOCATION))
+    register_views(store, whole_model)
     return report

@@ -73,9 +73,9 @@ def attendance_by_weekday(attendance: DataFrame) -> DataFrame:
                     "n", "mean", F.when(F.col("n") >= 2, F.col("half_width")).alias("half_width"))
 
 
-def bootstrap_weekday_attendance(attendance: DataFrame, resamples: int = 1000) -> DataFrame:
+def bootstrap_weekday_attendance(attendance: DataFrame) -> DataFrame:
     a = attendance.withColumn("weekday", weekday(F.col("start")).cast("int"))
-    return bootstrap_mean_interval(a, ["person_id", "weekday"], "present", resamples)
+    return bootstrap_mean_interval(a, ["person_id", "weekday"], "present")
 
 
 __all__ = ["PING_COLUMNS", "location", "pings_during_classes", "event_attendance",

@@ -19,7 +19,7 @@ from termlens.sources.exports import validate_exports
 from termlens.sources.ledger import ledger_lines
 from termlens.sources.location import geofences, location_history
 from termlens.sources.mailbox import mail_headers
-from termlens.sources.tables import Inputs, spread
+from termlens.sources.tables import Inputs
 from termlens.sources.viewing import history_visits, viewing_pages
 from pyspark.sql import functions as F
 
@@ -37,7 +37,8 @@ class ActivityModel:
     # Exports
     @cached_property
     def files(self) -> DataFrame:
-        return spread(self.inputs["export_files"], "file_id")
+        # Parsing costs far more than moving the text, so files are dealt out evenly, large ones included.
+        return self.inputs["export_files"].repartition("file_id")
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -96,7 +97,7 @@ class ActivityModel:
     # Location
     @cached_property
     def pings(self) -> DataFrame:
-        return location_history(spread(self.inputs["location_pings"]))
+        return location_history(self.inputs["location_pings"])
 
     @cached_property
     def places(self) -> DataFrame:

@@ -40,13 +40,13 @@ class TableStore:
               dynamic: bool = False) -> None:
         """Replace a stored table. Tables with ``person_id`` are partitioned by
         person bucket; the rebalance hint lets adaptive execution size the
-        write tasks, splitting a bucket that holds a very busy person.
+        write tasks, splitting a bucket that holds a very busy person. A caller
+        that names ``partition_by`` has laid out the rows itself.
         ``dynamic`` replaces only the buckets present in ``df``."""
         if partition_by is None and "person_id" in df.columns:
             df = df.withColumn(BUCKET, person_bucket(F.col("person_id")))
             partition_by = [BUCKET]
-        if partition_by:
-            df = df.hint("rebalance", *partition_by)
+            df = df.hint("rebalance", BUCKET)
         w = df.write.mode("overwrite")
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
@@ -94,9 +94,14 @@ class TableStore:
         return self.read(name).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+#: Names keep their blanks, quotes and line breaks.
+CATALOG_CSV = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_catalog(df: DataFrame, path: str) -> None:
     """Save a runtime catalogue as header CSV to a path that does not exist yet."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CATALOG_CSV).csv(path)
 
 
 def completed_or_new(store: "TableStore", name: str, attempts: int = 100) -> tuple[str, bool]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.text import first_match
 from termlens.functions.time import parse_wall_time, to_utc
+from termlens.operators.recurrence import is_readable_rule
 
 EVENT_RE = r"(?ms)^BEGIN:VEVENT\r?$(.*?)^END:VEVENT\r?$"
 NESTED_RE = r"(?ms)^BEGIN:([^\r\n]+?)\r?$.*?^END:\1\r?$"
@@ -25,18 +26,27 @@ def _prop(block: Column, name: str, group: int) -> Column:
     return first_match(block, rf"(?m)^{name}((?:;[^:\r\n]*)?):([^\r\n]*)", group)
 
 
+def _zone(params: Column) -> Column:
+    return F.nullif(F.regexp_replace(F.regexp_extract(params, r"(?i);TZID=([^;]*)", 1), '"', ""), F.lit(""))
+
+
+def _unknown_zone(params: Column) -> Column:
+    noon = F.make_timestamp_ntz(*map(F.lit, (2000, 1, 1, 12, 0, 0)))
+    return _zone(params).isNotNull() & to_utc(noon, _zone(params)).isNull()
+
+
 def _time_value(params: Column, value: Column) -> Column:
     """A DTSTART or DTEND value as UTC: TZID means wall time there, Z or nothing means UTC."""
     v = F.trim(value)
-    tzid = F.nullif(F.regexp_replace(F.regexp_extract(params, r"(?i);TZID=([^;]*)", 1), '"', ""),
-                    F.lit(""))
+    tzid = _zone(params)
     wall = parse_wall_time(F.substring(v, 1, 15), "yyyyMMdd'T'HHmmss")
     return F.when(v.endswith("Z") | tzid.isNull(), wall).otherwise(to_utc(wall, tzid))
 
 
 def calendar_events(files: DataFrame) -> DataFrame:
     """One row per VEVENT block of every calendar file, with a reject reason
-    (``all_day``, ``no_summary``, ``no_end``) for events that cannot be used."""
+    (``all_day``, ``no_summary``, ``no_end``, ``unknown_zone``, ``bad_rule``) for
+    events that cannot be used."""
     cal = files.where(F.col("kind") == "calendar")
     blocks = cal.select(
         "person_id", "file_id",
@@ -53,9 +63,10 @@ def calendar_events(files: DataFrame) -> DataFrame:
     all_day = F.coalesce(start_params.rlike(r"(?i);VALUE=DATE(;|$)"), F.lit(False))
     reason = (F.when(all_day, F.lit("all_day"))
               .when(summary.isNull(), F.lit("no_summary"))
-              .when(end_value.isNull(), F.lit("no_end")))
-    tzid = F.nullif(F.regexp_replace(F.regexp_extract(start_params, r"(?i);TZID=([^;]*)", 1),
-                                     '"', ""), F.lit(""))
+              .when(end_value.isNull(), F.lit("no_end"))
+              .when(_unknown_zone(start_params) | _unknown_zone(end_params), F.lit("unknown_zone"))
+              .when(~is_readable_rule(_prop(b, "RRULE", 2)), F.lit("bad_rule")))
+    tzid = _zone(start_params)
     return ev.select(
         "person_id", "file_id", "event_no",
         summary.alias("summary"),

@@ -22,8 +22,8 @@ VIEWING_TITLE = "Netflix"
 HISTORY_COLUMNS = ("dtVisit", "sUrl", "sTitle")
 HISTORY_URL_MARK = "hbonow"
 
-# One CSV field: a double-quoted text (with "" for a quote) or anything up to the next comma.
-CSV_FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Line ends and commas inside quotes stand as these control characters while a CSV text is split.
+CSV_MARKS, CSV_HELD = "\r\n,", "\u0001\u0002\u0003"
 
 
 def page_title(content: Column) -> Column:
@@ -31,17 +31,23 @@ def page_title(content: Column) -> Column:
     return html_unescape(first_match(content, TITLE_RE))
 
 
-def text_lines(content: Column) -> Column:
-    """The lines of a text, line ends (LF or CRLF) removed."""
-    return F.split(content, r"\r?\n")
+def csv_records(content: Column) -> Column:
+    """The records of a CSV text with double-quote quoting, for ``csv_fields``.
+
+    Every second part between quotes is quoted text; its line ends and commas
+    are held back, so that splitting needs no nested pattern and a quoted text
+    may have any length.
+    """
+    parts = F.transform(F.split(content, '"'), lambda part, i: F.when(
+        i % 2 == 1, F.translate(part, CSV_MARKS, CSV_HELD)).otherwise(part))
+    return F.split(F.array_join(parts, '"'), r"\r?\n")
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line with double-quote quoting, as an array."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_RE), 1)
-    return F.transform(raw, lambda f: F.when(
+def csv_fields(record: Column) -> Column:
+    """The fields of one of the ``csv_records``, as an array."""
+    return F.transform(F.split(record, ","), lambda f: F.translate(F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')).otherwise(f))
+        F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f), CSV_HELD, CSV_MARKS))
 
 
 def nth(arr: Column, pos: Column) -> Column:
@@ -51,14 +57,14 @@ def nth(arr: Column, pos: Column) -> Column:
 
 def history_layout(content: Column) -> Column:
     """Header positions (1-based) of the used watch-history columns."""
-    header = csv_fields(F.regexp_extract(content, r"^([^\r\n]*)", 1))
+    header = csv_fields(F.get(csv_records(content), 0))
     return F.struct(*[F.array_position(header, F.lit(c)).cast("int").alias(c)
                       for c in HISTORY_COLUMNS])
 
 
 def history_rows(content: Column) -> Column:
-    """Non-empty data lines of a watch-history export (the header excluded)."""
-    lines = text_lines(content)
+    """Non-empty data records of a watch-history export (the header excluded)."""
+    lines = csv_records(content)
     return F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda l: l != "")
 
 

@@ -21,17 +21,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has
-    cores (a small file with one row group, say) over all of them before
-    CPU-heavy work. Tables that already span enough partitions are returned
-    unchanged, so large inputs pay no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 class Inputs:
     """The input tables below one folder, each read once per instance."""
 
