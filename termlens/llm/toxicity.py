@@ -63,15 +63,13 @@ def _padded(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(space, texts, space, pa.scalar("", pa.large_string()))
 
 
-def _present(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) of every feature that a text has."""
-    found = []
+def _present(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text, feature) of every feature that a text has, slice by slice."""
     for part in text_slices(_padded(texts)):
         row = np.repeat(np.arange(len(part.offsets) - 1) + part.first, np.diff(part.offsets))
-        found.append(distinct((row << BITS) | features(part)))
-    both = np.concatenate(found) if found else np.zeros(0, np.int64)
-    both = both[both & ((1 << BITS) - 1) > 0]
-    return both >> BITS, both & ((1 << BITS) - 1)
+        both = distinct((row << BITS) | features(part))
+        both = both[both & ((1 << BITS) - 1) > 0]
+        yield both >> BITS, both & ((1 << BITS) - 1)
 
 
 def _names_a_group(text: str) -> bool:
@@ -86,25 +84,24 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, penalty: float = 5.0, spar
     bias = float(np.log(rate / (1 - rate)))
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(weights.astype(np.float32), bias)
-    row, feature = _present(texts)
     # A feature is of use if it comes clearly more often, or more seldom, with one label.
-    total = np.bincount(feature, minlength=1 << BITS)
-    toxic = np.bincount(feature, labels[row], 1 << BITS)
+    total, toxic = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for row, feature in _present(texts):
+        total += np.bincount(feature, minlength=1 << BITS)
+        toxic += np.bincount(feature, labels[row], 1 << BITS)
     expected = total * labels.mean()
     useful = (total >= 3) & ((toxic - expected) ** 2 > 20 * (expected + 0.1))
     named = np.flatnonzero(useful)
     place = np.cumsum(useful) - 1
 
-    def table(row: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = useful[feature]
-        return row[own], place[feature[own]]
+    def table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        own = [(row[useful[feature]], place[feature[useful[feature]]]) for row, feature in _present(texts)]
+        return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*own, strict=True) if own else ((), ())))
 
-    rows, columns = table(row, feature)
-    listed = texts.to_pylist()
-    spoken = [k for k, text in enumerate(listed) if _names_a_group(text.lower())]
-    plain = pa.array([listed[k] for k in spoken], pa.large_string())
-    swapped = pa.array([ANY_TERM.sub(lambda m: OTHER_TERM[m[0].lower()], listed[k]) for k in spoken], pa.large_string())
-    (r1, c1), (r2, c2) = table(*_present(plain)), table(*_present(swapped))
+    rows, columns = table(texts)
+    spoken = [text for x in texts if _names_a_group((text := x.as_py()).lower())]
+    r1, c1 = table(pa.array(spoken, pa.large_string()))
+    r2, c2 = table(pa.array([ANY_TERM.sub(lambda m: OTHER_TERM[m[0].lower()], text) for text in spoken], pa.large_string()))
     change = np.concatenate([np.ones(len(r1)), -np.ones(len(r2))])
     pair_rows, pair_columns = np.concatenate([r1, r2]), np.concatenate([c1, c2])
 
