@@ -73,6 +73,53 @@ def linear_fit(df: DataFrame, keys: list[str], y: str, x: str) -> DataFrame:
     )
 
 
+def within_group_fit(df: DataFrame, group: str, y: str, xs: list[str]) -> DataFrame:
+    """Least squares of ``y`` on ``xs`` with a constant for every group.
+
+    One row per measure: coefficient, std_error, n and the number of groups.
+    Only rows with all values count. Each group is reduced to its covariances,
+    whose sums are the normal equations, so one task sees a single row of sums.
+    Coefficients are NULL when the rows don't determine all of them.
+    """
+    names = [y, *xs]
+    pairs = [(a, b) for a in range(len(names)) for b in range(a, len(names))]
+    rows = df.select(group, *[F.col(c).cast("double").alias(c) for c in names]).dropna(subset=names)
+    n = F.count(F.lit(1))
+    groups = rows.groupBy(group).agg(n.alias("n"), *[
+        (F.covar_pop(names[a], names[b]) * n).alias(f"s{a}_{b}") for a, b in pairs])
+    sums = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("groups"), *[
+        F.coalesce(F.sum(f"s{a}_{b}"), F.lit(0.0)).alias(f"s{a}_{b}") for a, b in pairs])
+
+    def solved(batches):
+        for batch in batches:
+            for _, row in batch.iterrows():
+                s = np.zeros((len(names), len(names)))
+                for a, b in pairs:
+                    s[a, b] = s[b, a] = row[f"s{a}_{b}"]
+                yield pd.DataFrame({"measure": xs, **_solve(s, int(row["n"]), int(row["groups"])),
+                                    "n": int(row["n"]), "groups": int(row["groups"])})
+
+    return sums.mapInPandas(solved, "measure string, coefficient double, std_error double, n bigint, groups bigint")
+
+
+def _solve(s: np.ndarray, n: int, groups: int) -> dict[str, list[float | None]]:
+    """Coefficients and standard errors from sums of products, the first row and column being y's."""
+    count = len(s) - 1
+    scale = np.sqrt(np.diag(s)[1:])
+    unknown = [None] * count
+    if not (scale > 0).all():
+        return {"coefficient": unknown, "std_error": unknown}
+    a = s[1:, 1:] / np.outer(scale, scale)  # correlations, so that units don't matter for the rank
+    if np.linalg.eigvalsh(a)[0] < 1e-10:
+        return {"coefficient": unknown, "std_error": unknown}
+    inverse = np.linalg.inv(a)
+    b = inverse @ (s[0, 1:] / scale)
+    free = n - groups - count
+    rest = max(0.0, s[0, 0] - b @ (s[0, 1:] / scale))
+    error = (np.sqrt(rest / free * np.diag(inverse)) / scale).tolist() if free > 0 else unknown
+    return {"coefficient": (b / scale).tolist(), "std_error": error}
+
+
 def minmax_scale(df: DataFrame, key: str, columns: dict[str, str]) -> list[Column]:
     """Columns ``(v − min) / (max − min)`` within each key, for a ``select`` on
     ``df``; NULL when v is NULL or max = min. ``columns`` maps input columns to

@@ -125,6 +125,15 @@ def coffee_purchases_by_weekday(fin: DataFrame, keyword: str = "coffee") -> Data
                     weekday_name(F.col("weekday")).alias("day"), "purchases")
 
 
+def weekday_spend(fin: DataFrame) -> DataFrame:
+    """Net spending per person, weekday and category; refunds and income count against it."""
+    g = fin.where(F.col("date").isNotNull()).groupBy(
+        "person_id", weekday(F.col("date")).cast("int").alias("weekday"), "category").agg(
+        F.count(F.lit(1)).alias("transactions"), (-F.sum("amount")).cast("decimal(28,2)").alias("spend"))
+    return g.select("person_id", "weekday", weekday_name(F.col("weekday")).alias("day"), "category",
+                    "transactions", "spend")
+
+
 def weekday_uplift(fin: DataFrame, day: int = 2, keyword: str = "coffee") -> DataFrame:
     """How much more often coffee is bought on ``day`` (2 is Monday) than on an
     average weekday, in percent, counting rows with an amount."""

@@ -66,6 +66,21 @@ def home_visits(daily: DataFrame, dates: DataFrame, prefix: str = HOME_PREFIX) -
         (F.sum(F.when(home, 1)) - 1).cast("bigint").alias("days_at_home"))
 
 
+def course_attendance(transcript: DataFrame, pairs: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every transcript row with the share of the course's meetings in its term that
+    the person was seen at; meetings without any ping are unknown and don't count."""
+    meetings = pairs.groupBy("person_id", F.lower("course").alias("_course"), "start").agg(F.max("present").alias("present"))
+    dated = assign_period(meetings, dates, "start", keep=("term",)).where(F.col("period_start").isNotNull())
+    seen = dated.groupBy("person_id", "_course", "term", "start").agg(F.max("present").alias("present"))
+    counts = seen.groupBy("person_id", "_course", "term").agg(
+        F.count(F.lit(1)).alias("_meetings"), F.sum("present").alias("_attended"))
+    rows = transcript.withColumn("_course", F.lower("course")).join(counts, ["person_id", "_course", "term"], "left")
+    return rows.select("person_id", "term", "course", "grade", "in_gpa",
+                       F.coalesce("_meetings", F.lit(0)).cast("bigint").alias("meetings"),
+                       F.coalesce("_attended", F.lit(0)).cast("bigint").alias("attended"),
+                       (F.col("_attended") / F.col("_meetings")).alias("attendance"))
+
+
 def attendance_by_weekday(attendance: DataFrame) -> DataFrame:
     a = attendance.withColumn("weekday", weekday(F.col("start")).cast("int"))
     s = mean_with_interval(a, ["person_id", "weekday"], "present")

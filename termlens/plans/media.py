@@ -23,9 +23,10 @@ def watch_history(visits: DataFrame) -> DataFrame:
 
 
 def viewings(pages: DataFrame, history: DataFrame) -> DataFrame:
-    a = pages.select(*[F.col(c) for c in VIEWING_COLUMNS if c != "hbo_id"])
-    b = history.select("person_id", "date", "series", "hbo_id", "movie")
-    return a.unionByName(b, allowMissingColumns=True).select(*VIEWING_COLUMNS)
+    """Viewings of both services in one shape; ``service`` tells them apart."""
+    a = pages.select(*[F.col(c) for c in VIEWING_COLUMNS if c != "hbo_id"], F.lit("page").alias("service"))
+    b = history.select("person_id", "date", "series", "hbo_id", "movie", F.lit("history").alias("service"))
+    return a.unionByName(b, allowMissingColumns=True).select(*VIEWING_COLUMNS, "service")
 
 
 def catalog_only(view: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
@@ -48,24 +49,38 @@ def catalog_only(view: DataFrame, movies: DataFrame, series: DataFrame) -> DataF
                          else F.lit(None).cast(types[c]).alias(c) for c in MEDIA_COLUMNS])
 
 
-def media(view: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
-    """Viewings full-outer-joined with the film catalogue on title, then with the
-    series catalogue on series; runtime in hours is the film runtime when
-    present, else the series runtime. Catalogue rows matching nothing become
-    rows with NULL person.
+def timed_viewings(view: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
+    """Viewings with their runtime in hours: the film's when known, else the series'.
 
-    Written as left joins with the small catalogues (broadcast when small
-    enough, so NULL or popular titles never gather in one partition) plus the
-    catalogue rows that no viewing key matches. A repeated catalogue key
-    multiplies its matches, as in the full joins.
+    The small catalogues are joined from the left (broadcast when small enough),
+    so NULL or popular titles never gather in one partition.
     """
     mv = movies.select(F.col("title").alias("_mt"), F.col("runtime").alias("_movie_rt"))
     sr = series.select(F.col("series").alias("_ss"), F.col("runtime").alias("_series_rt"))
     joined = (view.join(mv, view["title"] == mv["_mt"], "left")
               .join(sr, F.col("series") == sr["_ss"], "left"))
     runtime = F.coalesce(F.col("_movie_rt"), F.col("_series_rt")) / F.lit(60.0)
-    matched = joined.select(*VIEWING_COLUMNS, runtime.alias("runtime"))
-    return matched.unionByName(catalog_only(view, movies, series))
+    return joined.select(*view.columns, runtime.alias("runtime"))
+
+
+def media(view: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
+    """Viewings full-outer-joined with the film catalogue on title, then with the
+    series catalogue on series; runtime in hours is the film runtime when
+    present, else the series runtime. Catalogue rows matching nothing become
+    rows with NULL person.
+
+    Written as left joins plus the catalogue rows that no viewing key matches. A
+    repeated catalogue key multiplies its matches, as in the full joins.
+    """
+    return timed_viewings(view, movies, series).select(*MEDIA_COLUMNS).unionByName(catalog_only(view, movies, series))
+
+
+def screen_time_by_service(timed: DataFrame, dates: DataFrame) -> DataFrame:
+    """Hours watched per person, term and service, and how many viewings have a known runtime."""
+    m = assign_period(timed, dates, "date")
+    return m.groupBy("person_id", "term", "semester", "service").agg(
+        F.sum("runtime").alias("hours_watched"), F.count(F.lit(1)).alias("viewings"),
+        F.count(F.when(F.col("runtime") != 0, 1)).alias("timed_viewings"))
 
 
 def media_consumption(med: DataFrame, dates: DataFrame) -> DataFrame:

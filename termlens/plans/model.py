@@ -174,6 +174,10 @@ class ActivityModel:
         return media.media(self.viewings, self.inputs["movie_runtimes"],
                            self.inputs["series_runtimes"])
 
+    @cached_property
+    def timed_viewings(self) -> DataFrame:
+        return media.timed_viewings(self.viewings, self.inputs["movie_runtimes"], self.inputs["series_runtimes"])
+
     @cached_property
     def media_consumption(self) -> DataFrame:
         return media.media_consumption(self.media, self.important_dates)

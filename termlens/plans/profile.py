@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.stats import correlation_pairs, linear_fit, mean_with_interval, minmax_scale, zscore
+from termlens.operators.stats import (
+    correlation_pairs, linear_fit, mean_with_interval, minmax_scale, within_group_fit, zscore,
+)
 
 PROFILE_COLUMNS = [
     "person_id", "term", "gpa", "semester", "interviews", "academic_hours", "class_hours",
@@ -71,6 +73,16 @@ def term_trends(attendance: DataFrame, gpa_series: DataFrame, profile: DataFrame
     return out.select("person_id", "y", "x", "n", "slope", "intercept", "r2")
 
 
+# Measures that a term's GPA is explained by.
+GPA_DRIVERS = ["interviews", "class_hours", "coffee_events", "hours_watched"]
+
+
+def gpa_drivers(profile: DataFrame) -> DataFrame:
+    """How a term's GPA moves with each measure, over all people at once. Every
+    person has a constant, so only changes within a person count."""
+    return within_group_fit(profile, "person_id", "gpa", GPA_DRIVERS).withColumnRenamed("groups", "people")
+
+
 def profile_minmax(profile: DataFrame) -> DataFrame:
     return profile.select("person_id", "term", "semester",
                           *minmax_scale(profile, "person_id", HEADLINE))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlens.operators import visits
 from termlens.plans import academics, finance, location, media, profile
 from termlens.plans.catalogs import backfill_runtimes
 from termlens.plans.model import ActivityModel
@@ -122,6 +123,19 @@ def home_visits(spark, root):
     return _m(spark, root).home_visits
 
 
+def course_attendance(spark, root):
+    m = _m(spark, root)
+    return location.course_attendance(m.transcript, m.pings_during_classes, m.important_dates)
+
+
+def place_visits(spark, root, max_gap_hours: float = 12):
+    return visits.place_visits(_m(spark, root).location, max_gap_hours)
+
+
+def suggest_places(spark, root, min_days: int = 10):
+    return visits.suggest_places(_m(spark, root).location, min_days)
+
+
 def attendance_by_weekday(spark, root):
     return location.attendance_by_weekday(_m(spark, root).event_attendance)
 
@@ -163,8 +177,12 @@ def coffee_purchases_by_weekday(spark, root):
     return finance.coffee_purchases_by_weekday(_m(spark, root).finances)
 
 
-def monday_coffee_uplift(spark, root):
-    return finance.weekday_uplift(_m(spark, root).finances)
+def weekday_spend_by_category(spark, root):
+    return finance.weekday_spend(_m(spark, root).finances)
+
+
+def monday_coffee_uplift(spark, root, day: int = 2):
+    return finance.weekday_uplift(_m(spark, root).finances, day)
 
 
 def coffee_events_by_semester(spark, root):
@@ -195,6 +213,11 @@ def media_consumption(spark, root):
     return _m(spark, root).media_consumption
 
 
+def term_screen_time_by_service(spark, root):
+    m = _m(spark, root)
+    return media.screen_time_by_service(m.timed_viewings, m.important_dates)
+
+
 def media_by_weekday(spark, root):
     return media.media_by_weekday(_m(spark, root).media)
 
@@ -235,6 +258,10 @@ def term_trends(spark, root):
     return profile.term_trends(m.term_attendance, m.gpa_by_semester, m.term_profile)
 
 
+def gpa_drivers(spark, root):
+    return profile.gpa_drivers(_m(spark, root).term_profile)
+
+
 def profile_minmax(spark, root):
     return _m(spark, root).profile_minmax
 
