@@ -15,7 +15,7 @@ from termlens.plans import academics, finance, location, media
 from termlens.plans.catalogs import backfill_runtimes
 from termlens.plans.model import ActivityModel
 from termlens.schemas import LOCATION, LOCATION_BY_DAY
-from termlens.session import fresh_dir
+from termlens.session import job_dir, path_key
 from termlens.sinks import CATALOG_CSV, TableStore, completed_or_new, write_csv_catalog
 from termlens.sources.tables import Inputs
 
@@ -190,14 +190,17 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
     """Refresh both catalogues from the viewing pages, fill unknown film runtimes
     from the recorded lookups and write both as header CSV to new folders.
 
-    A run writes into ``out`` (a new folder by default). A catalogue already
-    completely written there is reused, so restarting with the same ``out``
-    after a stop does not refill titles that were done; an unfinished write is
-    left in place and the catalogue is written to the next attempt folder.
+    A run writes into ``out``, by default a folder that belongs to the content of
+    these inputs. A catalogue already completely written there is reused, so a
+    restart after a stop does not refill titles that were done; an unfinished
+    write is left in place and the catalogue is written to the next attempt folder.
     """
-    out = out or fresh_dir(spark, "catalogs")
     m = ActivityModel(spark, root)
-    inputs = Inputs(spark, root)
+    inputs = m.inputs
+    if out is None:
+        read = [inputs["export_files"].where("kind = 'viewing_page'"), inputs["series_runtimes"],
+                inputs["movie_runtimes"], inputs["title_lookups"]]
+        out = job_dir(spark, "catalogs", path_key(" ".join(map(_content_key, read))))
     store = TableStore(spark, out)
     series_path, series_done = completed_or_new(store, "series_runtimes")
     if not series_done:
@@ -212,6 +215,11 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
                                   "runtime")))
 
 
+def _content_key(df: DataFrame) -> str:
+    """The same text for the same rows in any order."""
+    return "{} {}".format(*df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
 # Incremental update of the stored tables
 UPSERT_TABLES = {
     "academics": ["schedule", "important_dates", "transcript", "email"],

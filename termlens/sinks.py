@@ -6,6 +6,8 @@ each replaced as a whole when a job writes it again.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,14 +106,13 @@ def write_csv_catalog(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CATALOG_CSV).csv(path)
 
 
-def completed_or_new(store: "TableStore", name: str, attempts: int = 100) -> tuple[str, bool]:
+def completed_or_new(store: "TableStore", name: str) -> tuple[str, bool]:
     """The folder of a finished write of ``name`` in the store, or the first
     unused attempt folder for a new write. An unfinished folder left by a
     stopped run is skipped and kept as it is."""
-    for i in range(attempts):
+    for i in itertools.count():
         candidate = name if i == 0 else f"{name}.{i}"
         if store.complete(candidate):
             return store.table_path(candidate), True
         if not store.exists_any(candidate):
             return store.table_path(candidate), False
-    raise RuntimeError(f"no free attempt folder for {name} below {store.path}")

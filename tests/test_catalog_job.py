@@ -20,3 +20,9 @@ def test_resume_skips_unfinished_folder(spark, data_dir):
     again = sorted(loads.maintain_runtime_catalogs(spark, root, out=out).collect())
     assert first == again
     assert {r.catalog for r in first} == {"series", "movie"}
+
+
+def test_default_call_continues_from_finished_catalogues(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first, again = loads.maintain_runtime_catalogs(spark, root), loads.maintain_runtime_catalogs(spark, root)
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
