@@ -209,3 +209,16 @@ def test_language_model_prefers_the_corpus_order(spark, odd):
     assert [(r.n_words, r.log_probability, r.per_word) for r in got[901]] == [(0, 0.0, None)] * 2
     assert masked_lm.score_documents(odd).count() == odd.count()
     assert masked_lm.score_documents(odd.where("false")).count() == 0
+
+
+def test_language_model_knows_every_frequent_word_and_spells_the_rest(spark):
+    rng = random.Random(6)
+    many = [f"word{k}" for k in range(1500)]
+    assert len(masked_lm.read_vocabulary(spark.createDataFrame([(" ".join(many),)] * 32 + [("once",)], "text string")).hashes) == 1500
+    # made up for the test: seldom words built from syllables, and letters at random of the same lengths
+    seldom = ["".join(rng.choices(["ba", "lo", "mi", "ter", "san"], k=4)) for _ in range(3000)]
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=len(w))) for w in seldom[:50]]
+    texts = [" ".join(seldom[k:k + 50]) for k in range(0, 3000, 50)] + [" ".join(noise)]
+    got = {r.doc_id: r.per_word for r in masked_lm.score_documents(
+        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert got[0] > got[60] + 5
