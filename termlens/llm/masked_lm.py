@@ -245,10 +245,18 @@ def read_vocabulary(texts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
     return Vocabulary(hashes[order], order, keys[~is_word], _spelling(keys[~is_word], n[~is_word]))
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1, masked: float = 0.2, step: float = 1.0) -> np.ndarray:
+def _learn(weights: Weights, depth: int, token: np.ndarray, around: np.ndarray, step: float, seed: int) -> None:
+    """Train on every word once, in random order."""
+    order = np.random.default_rng(seed).permutation(len(token))
+    for at in range(0, len(order), BATCH):
+        some = order[at:at + BATCH]
+        log_probabilities(weights, depth, token[some], around[some], step)
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1, step: float = 1.0) -> np.ndarray:
     """The network's weights after ``rounds`` passes of every task over its texts.
 
-    A pass masks this share of each text's words, at random, and learns to predict them.
+    A pass learns to predict every word of every text from the words around it.
     A weight moves by the mean of the tasks that had a use for it.
     """
     context = texts.sparkSession.sparkContext
@@ -262,10 +270,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1, masked: flo
             for batch in batches:
                 for part in text_slices(batch.column(0)):
                     token, around, _ = _tokens(part, vocabulary)
-                    order = np.random.default_rng(seen).permutation(len(token))[:int(np.ceil(masked * len(token)))]
-                    for at in range(0, len(order), BATCH):
-                        some = order[at:at + BATCH]
-                        log_probabilities(weights, depth, token[some], around[some], step)
+                    _learn(weights, depth, token, around, step, seen)
                     seen += len(token)
             if seen:
                 own -= start.value[0]

@@ -222,3 +222,10 @@ def test_language_model_knows_every_frequent_word_and_spells_the_rest(spark):
     got = {r.doc_id: r.per_word for r in masked_lm.score_documents(
         spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
     assert got[0] > got[60] + 5
+
+
+def test_language_model_learns_every_word(monkeypatch):
+    learned = []
+    monkeypatch.setattr(masked_lm, "log_probabilities", lambda weights, depth, token, around, step: learned.extend(token))
+    masked_lm._learn({}, 0, np.arange(20_000), np.zeros((20_000, 4), int), 1.0, 0)
+    assert sorted(learned) == list(range(20_000))
