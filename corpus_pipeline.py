@@ -12,29 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.llm import packing, quality, shingle_join, source_mix, toxicity
-from termlens.session import fresh_dir
+from termlens.session import fresh_dir, shared_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't among the rejected ones; those without an id stay."""
-    return docs.join(rejected.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a ``_row`` number each, stored so that it stays; it rises with doc_id, null last."""
+    shared_dir(docs.sparkSession)
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("_at")]
+    return (docs.withColumn("_at", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+            .drop("_at").withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """Texts under their row's number, so that a decision on one never meets another with the same id, or none."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose number isn't among the rejected ones."""
+    return keyed.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't predict as toxic."""
     labels, training = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("labels", "documents"))
-    return _without(docs, toxicity.score_toxicity(docs, labels, training).where("predicted = 1"))
+    keyed = _keyed(docs)
+    return _without(keyed, toxicity.score_toxicity(_by_row(keyed), labels, training).where("predicted = 1"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier predicts as good."""
     labels, training = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("labels", "documents"))
-    return _without(docs, quality.score_quality(docs, labels, training).where("predicted = 0"))
+    keyed = _keyed(docs)
+    return _without(keyed, quality.score_quality(_by_row(keyed), labels, training).where("predicted = 0"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    return _without(docs, shingle_join.near_duplicates(docs).where("not kept"))
+    keyed = _keyed(docs)
+    return _without(keyed, shingle_join.near_duplicates(_by_row(keyed)).where("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,3 +15,18 @@ def test_stages_keep_the_columns_and_pack_the_rest(spark, data_dir):
     result = corpus_pipeline.run(spark, root)
     assert result.columns[:3] == ["doc_id", "piece", "start"]
     assert {r.doc_id for r in result.collect()} <= {r.doc_id for r in docs.collect()}
+
+
+def test_copies_are_dropped_row_by_row(spark):
+    text, other = "one two three four five six seven", "a text of its own that nothing else is like"
+    rows = [(2, text), (2, text), (None, text), (2, other), (1, text), (None, "no id and no copy of it")]
+    left = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, text), (2, other), rows[5]], key=str)
+
+
+def test_classifiers_reject_rows_without_an_id_and_only_the_row_they_judge(spark, monkeypatch):
+    docs = spark.createDataFrame([(None, "bad"), (None, "good"), (1, "bad"), (1, "good")], "doc_id long, text string")
+    judged = lambda docs, *_: docs.selectExpr("doc_id", "int(text = 'bad') as predicted")
+    monkeypatch.setattr(corpus_pipeline.toxicity, "score_toxicity", judged)
+    monkeypatch.setattr(type(spark.read), "parquet", lambda *_: None)
+    assert sorted(map(tuple, corpus_pipeline.drop_toxic(spark, docs, "").collect()), key=str) == [(1, "good"), (None, "good")]
