@@ -65,15 +65,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("parts"))
     members = (clusters.join(blocks, "component")
                .join(sets.groupBy(F.col("rep").alias("node")).agg(F.sum("copies").alias("copies")), "node")
-               .select(F.col("node").alias("id"), "component", "copies", "parts",
+               .join(signatures.groupBy(F.col("id").alias("node")).agg((F.count("*") > 1).alias("repeated")), "node")
+               .select(F.col("node").alias("id"), "component", "copies", "parts", "repeated",
                        F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")))
 
     def shingled(batches):
         return _with_shingles(batches, width)
 
-    # one text of each id stands for it; the shingles then travel to each pair of blocks they belong to
-    payload = (texts.join(members, "id")
-               .mapInArrow(shingled, "id long, component long, copies long, parts int, part int, shingles binary")
+    def sets_of(some: DataFrame) -> DataFrame:
+        return texts.join(some.drop("repeated"), "id").mapInArrow(
+            shingled, "id long, component long, copies long, parts int, part int, shingles binary")
+
+    # each set of an id stands for it once; the shingles then travel to each pair of blocks they belong to
+    payload = (sets_of(members.where("not repeated")).unionAll(sets_of(members.where("repeated")).distinct())
                .select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
                .select("id", "component", "copies", "part", "shingles", F.least("part", "other").alias("i"),
                        F.greatest("part", "other").alias("j")))

@@ -229,3 +229,11 @@ def test_language_model_learns_every_word(monkeypatch):
     monkeypatch.setattr(masked_lm, "log_probabilities", lambda weights, depth, token, around, step: learned.extend(token))
     masked_lm._learn({}, 0, np.arange(20_000), np.zeros((20_000, 4), int), 1.0, 0)
     assert sorted(learned) == list(range(20_000))
+
+
+def test_repeated_rows_with_a_near_copy_count_once(spark):
+    words = [f"w{k}" for k in range(100)]
+    text, near = " ".join(words), " ".join([*words, "more"])
+    table = spark.createDataFrame([(1, text), (1, text), (1, text.replace(" ", "  ")), (2, near), (2, near)], "id long, text string")
+    got = sorted(as_rows(shingle_join.near_duplicates(table, "id")))
+    assert got == [(1, 1, 1, True), (2, 1, 1, False)]
