@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.llm import masked_lm, packing, pivot_search, quality, shingle_join, source_mix, token_counts, toxicity, url_rules
+from termlens.llm import masked_lm, packing, pivot_search, quality, shingle_join, source_mix, token_alignment, token_counts, toxicity, url_rules
 from termlens.llm import near_vectors as vectors_join
 
 #: Example rules for the hosts of the crawl: verdict, and host with path.
@@ -78,3 +78,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = _table(spark, root, "labels").where(~_held_out(QUALITY_TEST))
     return quality.score_quality(_table(spark, root, "documents"), labels).select(
         "doc_id", _held_out(QUALITY_TEST).alias("held_out"), "score", "predicted")
+
+
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    return token_alignment.align_tokenizers(_table(spark, root, "documents"))
