@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.llm.token_counts import MODEL, SPACE
+from termlens.llm.token_counts import MODEL, PRE_TOKEN, SPACE
 from termlens.session import fresh_dir
 
 #: The byte-level tokenizer's file, and its vocabulary as ranks for a faster library.
@@ -32,7 +32,7 @@ LONG = 300_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair of token ids as one number: the first id above the bits of the second.
 BITS = 15
-#: Windows that a Python worker remembers before it starts anew.
+#: Windows, and words, that a Python worker remembers before it starts anew.
 WINDOWS = 600_000
 #: Parts the ids of both tokenizers, two bytes each, in the key of a window; neither has this id.
 BETWEEN = b"\xff\xff"
@@ -61,14 +61,15 @@ class Aligner:
         self.folder, self.long_model = folder, None
         self.bytes_model = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces_model = model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, MODEL))
-        if model.get_piece_size() > 1 << BITS:
-            raise ValueError(f"{MODEL} has more than {1 << BITS} pieces")
-        pieces = enumerate(map(model.id_to_piece, range(model.get_piece_size())))
+        pieces = [model.id_to_piece(k) for k in range(model.get_piece_size())]
+        if any(SPACE in piece.lstrip(SPACE) for piece in pieces) or len(pieces) > 1 << BITS:
+            raise ValueError(f"{MODEL} has pieces that span words, or more than {1 << BITS}")
         #: The bytes that each token id stands for, by tokenizer.
         self.texts = (sorted(ranks, key=ranks.__getitem__),
-                      [bytes([int(x[3:5], 16)]) if model.is_byte(k) else x.replace(SPACE, " ").encode() for k, x in pieces])
+                      [bytes([int(x[3:5], 16)]) if model.is_byte(k) else x.replace(SPACE, " ").encode() for k, x in enumerate(pieces)])
         self.lengths = [np.array([len(x) for x in texts]) for texts in self.texts]
         self.spaced = [np.array([x[:1] == b" " for x in texts]) for texts in self.texts]
+        self.words: dict[str, bytes] = {"": np.array([model.piece_to_id(SPACE)], np.uint16).tobytes()}
         self.windows: dict[bytes, tuple[int, bytes, str]] = {}
 
     def _byte_ids(self, text: str) -> list[int]:
@@ -82,6 +83,19 @@ class Aligner:
             self.long_model.encode_special_tokens = True  # their strings inside texts are plain text
         return self.long_model.encode(text, add_special_tokens=False).ids
 
+    def _piece_ids(self, text: str) -> np.ndarray:
+        """All ids of a text. No piece has a space after another character, so each distinct word is encoded once."""
+        if SPACE in text:
+            text = text.replace(SPACE, " ")
+        words = text.split(" ") if text[0] != " " and "  " not in text else [x[1:] for x in PRE_TOKEN.findall(" " + text)]
+        found = list(map(self.words.get, words))
+        if None in found:
+            for k in [k for k, ids in enumerate(found) if ids is None]:
+                found[k] = self.words[words[k]] = np.array(self.pieces_model.encode(words[k]), np.uint16).tobytes()
+            if len(self.words) > WINDOWS:
+                self.words = {"": self.words[""]}
+        return np.frombuffer(b"".join(found), np.uint16)
+
     def _window(self, first: list[int], second: list[int]) -> tuple[int, bytes, str]:
         """Number of groups, all linked pairs, and the groups as text. There are no groups if the bytes of both differ."""
         texts_a, texts_b = [self.texts[0][x] for x in first], [self.texts[1][x] for x in second]
@@ -107,7 +121,7 @@ class Aligner:
         """A text without tokens, or whose tokens don't give it back byte by byte, aligns to nothing."""
         if not text:
             return NOTHING
-        ids = [np.array(x, np.uint16) for x in (self._byte_ids(" " + text), self.pieces_model.encode(text))]
+        ids = np.array(self._byte_ids(" " + text), np.uint16), self._piece_ids(text)
         starts, spaced = [], []
         for own, lengths, marked in zip(ids, self.lengths, self.spaced, strict=True):
             length = lengths[own]
