@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +29,16 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, id_col: s
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
+
+
+def rows_by_score(docs: DataFrame, text_col: str, score: Callable[[object, pa.Array], np.ndarray], model: Broadcast,
+                  wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The whole rows whose text has a wanted score, told in the pass that reads them."""
+    at = docs.columns.index(text_col)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted(score(model.value, batch.column(at))), pa.bool_()))
+
+    plain = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))  # any name may follow, also one with a dot
+    return plain.mapInArrow(kept, plain.schema).toDF(*docs.columns)

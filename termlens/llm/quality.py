@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.llm.labelled import labelled_texts, sigmoid
+from termlens.llm.labelled import labelled_texts, rows_by_score, sigmoid
 from termlens.llm.words import IS_SPACE, Slice, hash_runs, runs_of, text_slices
 
 WORDS, SIZE, REACH, HIDDEN = 1 << 16, 32, 2, 24
@@ -146,3 +146,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: DataFrame | None
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).alias("text_")).mapInArrow(
         scored, f"`{id_col}` {kind}, score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, training: DataFrame, limit: float = 0.5, id_col: str = "doc_id",
+              text_col: str = "text", label_col: str = "quality", most_labelled: int = 8000) -> DataFrame:
+    """The rows of ``docs`` whose ``score_quality`` is not below ``limit``, with all their columns."""
+    found = labelled_texts(training, labels, label_col, id_col, text_col, most_labelled)
+    model = docs.sparkSession.sparkContext.broadcast(fit_quality(*found))
+    return rows_by_score(docs, text_col, score_texts, model, lambda scores: scores >= limit)

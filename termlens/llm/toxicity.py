@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.llm.labelled import labelled_texts, sigmoid
+from termlens.llm.labelled import labelled_texts, rows_by_score, sigmoid
 from termlens.llm.words import Slice, distinct, text_slices
 
 #: Words for groups of people that may stand for each other in a sentence, by language.
@@ -155,3 +155,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: DataFrame | Non
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).alias("text_")).mapInArrow(
         scored, f"`{id_col}` {kind}, score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, training: DataFrame, limit: float = 0.5, id_col: str = "doc_id",
+               text_col: str = "text", label_col: str = "toxic", most_labelled: int = 8000) -> DataFrame:
+    """The rows of ``docs`` whose ``score_toxicity`` is below ``limit``, with all their columns."""
+    found = labelled_texts(training, labels, label_col, id_col, text_col, most_labelled)
+    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(*found))
+    return rows_by_score(docs, text_col, score_texts, model, lambda scores: scores < limit)
