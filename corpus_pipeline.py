@@ -15,51 +15,48 @@ from termlens.llm import packing, quality, shingle_join, source_mix, toxicity
 from termlens.session import fresh_dir, shared_dir
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The rows with a ``_row`` number each, stored so that it stays; it rises with doc_id, null last."""
-    shared_dir(docs.sparkSession)
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("_at")]
-    return (docs.withColumn("_at", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-            .drop("_at").withColumn("_row", F.monotonically_increasing_id()).checkpoint())
-
-
-def _by_row(keyed: DataFrame) -> DataFrame:
-    """Texts under their row's number, so that a decision on one never meets another with the same id, or none."""
-    return keyed.select(F.col("_row").alias("doc_id"), "text")
-
-
-def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose number isn't among the rejected ones."""
-    return keyed.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The labels, and the documents that they are about."""
+    return tuple(spark.read.parquet(f"{root}/{name}.parquet") for name in ("labels", "documents"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't predict as toxic."""
-    labels, training = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("labels", "documents"))
-    keyed = _keyed(docs)
-    return _without(keyed, toxicity.score_toxicity(_by_row(keyed), labels, training).where("predicted = 1"))
+    """Documents that the toxicity classifier scores below one half.
+
+    Each row is judged by its text alone, so null and repeated ids don't matter.
+    A null text is judged as an empty one.
+    """
+    return toxicity.drop_toxic(docs, *_inputs(spark, root))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier predicts as good."""
-    labels, training = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("labels", "documents"))
-    keyed = _keyed(docs)
-    return _without(keyed, quality.score_quality(_by_row(keyed), labels, training).where("predicted = 0"))
+    """Documents that the quality classifier scores at one half or more, each row judged as in ``drop_toxic``."""
+    return quality.keep_good(docs, *_inputs(spark, root))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    keyed = _keyed(docs)
-    return _without(keyed, shingle_join.near_duplicates(_by_row(keyed)).where("not kept"))
+    """One row of each group of near-duplicates: the one with the smallest id, null last.
+
+    Repeated rows are copies of each other. Null and empty texts have no words to
+    compare, and all of them stay.
+    """
+    shared_dir(spark)
+    # Rows are numbered in the order of their ids, so that a decision on one never meets another with the same id, or none.
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    numbered = (docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+                .repartitionByRange(*order).sortWithinPartitions(*order)
+                .select(F.monotonically_increasing_id().alias("number"), "row").checkpoint())
+    copies = shingle_join.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "row.text")).where("not kept")
+    return numbered.join(copies.select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the mixture of sources holds them."""
+    """Documents as often as the mixture of sources holds them, row by row; a null source is a source."""
     return source_mix.mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of each document's tokens in the training sequences."""
+    """The place of each document's tokens in the training sequences; a null or empty text has one token."""
     return packing.pack_sequences(docs)
 
 
