@@ -27,6 +27,11 @@ DEFAULT_HORIZON_DAYS = 730
 
 
 FREQUENCIES = "SECONDLY|MINUTELY|HOURLY|DAILY|WEEKLY|MONTHLY|YEARLY"
+DAY, NUMBER = f"(?:{'|'.join(DAY_CODES)})", r"[+-]?\d{1,4}"
+#: What a part of a rule looks like.
+RULE_PART = (rf"^(?:FREQ=(?:{FREQUENCIES})|(?:INTERVAL|COUNT)=\d{{1,9}}|UNTIL=\d{{8}}(?:T\d{{6}}Z?)?|WKST={DAY}"
+             rf"|BYDAY=(?:{NUMBER})?{DAY}(?:,(?:{NUMBER})?{DAY})*"
+             rf"|BY(?:SECOND|MINUTE|HOUR|MONTHDAY|YEARDAY|WEEKNO|MONTH|SETPOS|EASTER)={NUMBER}(?:,{NUMBER})*)$")
 
 
 def clean_rule(rule: Column) -> Column:
@@ -35,8 +40,9 @@ def clean_rule(rule: Column) -> Column:
 
 
 def is_readable_rule(rule: Column) -> Column:
-    """Whether the rule names how often it repeats, without which it means nothing."""
-    return clean_rule(rule).rlike(rf"(^|;)FREQ=({FREQUENCIES})(;|$)")
+    """Whether the rule names how often it repeats, and no part of it would have to be guessed."""
+    parts = F.split(clean_rule(rule), ";+")
+    return F.exists(parts, lambda p: p.startswith("FREQ=")) & F.forall(parts, lambda p: p.rlike(RULE_PART))
 
 
 def _part(rule: Column, name: str) -> Column:

@@ -11,22 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.plans import academics, finance, location, media
+from termlens.plans import media
 from termlens.plans.catalogs import backfill_runtimes
 from termlens.plans.model import ActivityModel
 from termlens.schemas import LOCATION, LOCATION_BY_DAY
-from termlens.session import job_dir, path_key
-from termlens.sinks import CATALOG_CSV, TableStore, completed_or_new, write_csv_catalog
-from termlens.sources.tables import Inputs
+from termlens.session import fresh_dir, job_dir, path_key, shared_dir
+from termlens.sinks import BUCKET, CATALOG_CSV, TableStore, completed_or_new, person_bucket, write_csv_catalog
+from termlens.sources.files import FileInputs
+from termlens.sources.tables import Inputs, PersonInputs
 
 JOBS = {"a": "academics", "l": "location", "f": "finances", "m": "media"}
 JOB_ORDER = ("a", "l", "f", "m")
 
 
-def _quarantine(store: TableStore, m: ActivityModel) -> None:
-    store.write("rejected_files", m.verdicts.where(~F.col("accepted")))
-    store.write("rejected_events", m.calendar_events.where(F.col("reject_reason").isNotNull())
-                .select("person_id", "file_id", "event_no", "summary", "reject_reason"))
+def _quarantine_files(store: TableStore, m: ActivityModel) -> None:
+    """Store the rejected files with their reasons, once for all loads of a model."""
+    if store.path not in m.validated_for:
+        store.write("rejected_files", m.verdicts.where(~F.col("accepted")))
+        m.validated_for.add(store.path)
 
 
 def _report(store: TableStore, names: list[str]) -> DataFrame:
@@ -37,57 +39,65 @@ def _report(store: TableStore, names: list[str]) -> DataFrame:
     return out
 
 
-def register_views(store: TableStore, m: ActivityModel) -> None:
-    """Register every view over the tables as they are stored now.
+#: The views over each load's tables. All but ``term_gpa`` also read the period calendar.
+VIEWS = {
+    "academics": ["term_gpa", "class_hours", "interview_counts"],
+    "location": ["event_attendance", "term_attendance", "daily_places", "home_visits"],
+    "finances": ["coffee_spend"],
+    "media": ["media_consumption"],
+}
+#: Derived tables of the model that are stored under another name.
+STORED_AS = {"important_locations": "places"}
+
+
+def stored_model(store: TableStore, m: ActivityModel) -> ActivityModel:
+    """The model with its stored tables in place of those parsed from exports."""
+    out = ActivityModel(m.spark, m.root, m.horizon_days, m.inputs)
+    for job, names in UPSERT_TABLES.items():
+        for name, parsed in m.tables_of(job).items():
+            if store.complete(name):
+                setattr(out, STORED_AS.get(name, name), store.read(name, parsed.schema))
+    if store.complete("location"):
+        out.pings = out.location.drop("name")
+    return out
+
+
+def register_views(store: TableStore, m: ActivityModel, job: str | None = None) -> None:
+    """Register the views over the tables as they are stored now, under the same names as before.
 
-    A view reads the files its table had when it was registered, so this runs
-    after every write. A view whose own table isn't stored yet is left out.
+    A view reads the files its tables had when it was registered, so this runs
+    after every write: for the views of one ``job``, or for those of all jobs
+    whose tables are stored. The academic tables are behind all of them.
     """
-    stored = {name: store.read(name) for names in UPSERT_TABLES.values() for name in names if store.exists(name)}
-    dates = stored.get("important_dates", m.important_dates)
-    views = {}
-    if "transcript" in stored:
-        views["term_gpa"] = academics.term_gpa(stored["transcript"])
-    if "schedule" in stored:
-        views["class_hours"] = academics.class_hours(stored["schedule"], dates)
-    if "email" in stored:
-        views["interview_counts"] = academics.interview_counts(stored["email"], dates)
-    if "location" in stored:
-        loc = store.read("location", LOCATION)
-        views["event_attendance"] = location.event_attendance(
-            location.pings_during_classes(loc, stored.get("schedule", m.schedule)))
-        views["term_attendance"] = location.term_attendance(views["event_attendance"], dates)
-        views["daily_places"] = location.daily_places(loc)
-        views["home_visits"] = location.home_visits(views["daily_places"], dates)
-    if "finances" in stored:
-        views["coffee_spend"] = finance.coffee_spend(stored["finances"], dates)
-    if "media" in stored:
-        views["media_consumption"] = media.media_consumption(stored["media"], dates)
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    stored = stored_model(store, m)
+    for owner, names in VIEWS.items():
+        if job in (None, "academics", owner) and all(map(store.complete, UPSERT_TABLES[owner])):
+            for name in names:
+                getattr(stored, name).createOrReplaceTempView(name)
 
 
 def run_academics(store: TableStore, m: ActivityModel) -> list[str]:
     tables = m.tables_of("academics")
     for name, df in tables.items():
         store.write(name, df)
-    _quarantine(store, m)
-    register_views(store, m)
+    store.write("rejected_events", m.calendar_events.where(F.col("reject_reason").isNotNull())
+                .select("person_id", "file_id", "event_no", "summary", "reject_reason"))
+    register_views(store, m, "academics")
     return list(tables)
 
 
 def run_location(store: TableStore, m: ActivityModel) -> list[str]:
     store.write("location", m.location)
     store.write("important_locations", m.places)
-    write_pings_by_day_to(store, store.read("location", LOCATION))
-    register_views(store, m)
+    _refresh_days(store)
+    register_views(store, m, "location")
     return ["location", "important_locations"]
 
 
 def run_finances(store: TableStore, m: ActivityModel) -> list[str]:
     store.write("finances", m.finances)
-    _quarantine(store, m)
-    register_views(store, m)
+    _quarantine_files(store, m)
+    register_views(store, m, "finances")
     return ["finances"]
 
 
@@ -104,8 +114,8 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
 def run_media(store: TableStore, m: ActivityModel) -> list[str]:
     store.write("media", m.media)
     store.write("media_runtimes", known_runtimes(m.inputs))
-    _quarantine(store, m)
-    register_views(store, m)
+    _quarantine_files(store, m)
+    register_views(store, m, "media")
     return ["media"]
 
 
@@ -124,6 +134,12 @@ def write_pings_by_day_to(store: TableStore, loc: DataFrame, name: str = "locati
     store.write(name, laid, partition_by=["day"])
 
 
+def _refresh_days(store: TableStore) -> None:
+    """Bring the layout by day up to date with the location table, if there is one."""
+    if store.complete("location_by_day"):
+        write_pings_by_day_to(store, store.read("location", LOCATION))
+
+
 # Entry points taking (spark, root)
 def load_academics(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_inputs(spark, root)
@@ -262,6 +278,22 @@ def changed_people(spark: SparkSession, root: str, since, store: TableStore) ->
     return out.where(F.col("person_id").isNotNull()).distinct()
 
 
+def _replace_buckets(store: TableStore, name: str, rows: DataFrame, touched: DataFrame) -> None:
+    """Put ``rows``, already computed, in place of the stored rows of the touched buckets.
+
+    If one of them would be left empty, the whole table is written again, since
+    a bucket without new rows keeps its old files.
+    """
+    present = rows.select(person_bucket(F.col("person_id")).alias(BUCKET)).distinct()
+    empty = touched.join(present, touched[BUCKET].eqNullSafe(present[BUCKET]), "left_anti")
+    if empty.isEmpty():
+        store.write(name, rows, dynamic=True)
+        return
+    old = store.read(name, with_bucket=True)
+    others = old.join(touched, old[BUCKET].eqNullSafe(touched[BUCKET]), "left_anti").drop(BUCKET)
+    store.write(name, others.select(*rows.columns).unionByName(rows).checkpoint())
+
+
 def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:00:00",
                           store: TableStore | None = None) -> DataFrame:
     """Replace only the changed people's rows in every stored table.
@@ -275,9 +307,6 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
     table that isn't stored yet is built from the inputs of all people.
     Returns one row per stored table and changed person with the rows now stored.
     """
-    from termlens.sinks import BUCKET, person_bucket
-    from termlens.session import shared_dir
-    from termlens.sources.tables import PersonInputs
 
     store = store or TableStore.for_inputs(spark, root)
     shared_dir(spark)
@@ -312,15 +341,7 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
                 touched = buckets.unionByName(
                     spark.range(1).select(F.lit(None).cast("bigint").alias(BUCKET))
                 ) if name == "media" else buckets
-                present = staged.select(person_bucket(F.col("person_id")).alias(BUCKET)).distinct()
-                empty = touched.join(present, touched[BUCKET].eqNullSafe(present[BUCKET]), "left_anti")
-                if empty.isEmpty():
-                    store.write(name, staged, dynamic=True)
-                else:
-                    whole = (old.join(buckets, BUCKET, "left_anti").drop(BUCKET)
-                             .where(F.col("person_id").isNotNull() if name == "media" else F.lit(True))
-                             .select(*staged.columns).unionByName(staged)).checkpoint()
-                    store.write(name, whole)
+                _replace_buckets(store, name, staged, touched)
             else:
                 store.write(name, whole_model.tables_of(job)[name])
             counts = (store.read(name).join(people, "person_id", "left_semi")
@@ -330,6 +351,75 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
                 F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("row_count"))
             report = part if report is None else report.unionByName(part)
     store.write("media_runtimes", known_runtimes(whole_model.inputs))
-    write_pings_by_day_to(store, store.read("location", LOCATION))
+    _refresh_days(store)
     register_views(store, whole_model)
     return report
+
+
+def erase_people(spark: SparkSession, root: str, person_ids: list[int] | None = None,
+                 store: TableStore | None = None) -> DataFrame:
+    """Remove people from every stored table, as if they had never been loaded.
+
+    By default it removes the person with the smallest id among the export files,
+    from a store that it fills first. Only the files of these people's buckets are
+    read and written again, so no stored file keeps a row of theirs. A catalogue
+    entry that nobody else has watched becomes a media row without a person.
+    Returns one row per table: the rows removed, and those it has now. Unknown
+    people, and those removed before, remove nothing.
+    """
+    if store is None:
+        store = TableStore(spark, fresh_dir(spark, "store"))
+        run_loads(spark, root, store=store)
+    m = ActivityModel(spark, root)
+    if person_ids is None:
+        person_ids = [m.inputs["export_files"].agg(F.min("person_id")).first()[0]]
+    theirs = F.coalesce(F.col("person_id").isin(person_ids), F.lit(False))
+    tables = [name for names in UPSERT_TABLES.values() for name in names]
+    counts = []
+    for name in [*tables, "rejected_files", "rejected_events"]:
+        if not store.complete(name):
+            continue
+        old = store.read(name, with_bucket=True)
+        removed = old.where(theirs).count()
+        if removed:
+            touched = old.where(theirs).select(BUCKET).distinct()
+            left = old.where(~theirs).join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+            if name == "media":
+                everyone = old.where(~theirs & F.col("person_id").isNotNull()).drop(BUCKET)
+                left = left.unionByName(media.catalog_only(everyone, m.inputs["movie_runtimes"], m.inputs["series_runtimes"]))
+                touched = touched.unionByName(spark.range(1).select(F.lit(None).cast("bigint").alias(BUCKET)))
+            _replace_buckets(store, name, left.checkpoint(), touched.checkpoint())
+        if name in tables:
+            counts.append((name, removed, store.read(name).count()))
+    _refresh_days(store)
+    register_views(store, m)
+    return spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")
+
+
+def apply_refreshed_runtimes(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Load everything, refresh the runtime catalogues, and load the media table again with them.
+
+    The result is what the view ``media_consumption`` answers afterwards. It keeps
+    its name, as all views do, so its users see the new hours without a change.
+    """
+    store = store or TableStore(spark, fresh_dir(spark, "store"))
+    run_loads(spark, root, store=store)
+    known = maintain_runtime_catalogs(spark, root)
+    movies, series = (known.where(F.col("catalog") == kind) for kind in ("movie", "series"))
+    inputs = Inputs(spark, root).replacing(movie_runtimes=movies.select(F.col("name").alias("title"), "runtime"),
+                                           series_runtimes=series.select(F.col("name").alias("series"), "runtime"))
+    run_media(store, ActivityModel(spark, root, inputs=inputs))
+    return spark.table("media_consumption")
+
+
+def profile_from_files(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The term profile of everyone with raw files below ``folder``, laid out as ``FileInputs`` reads them.
+
+    The files are parsed once, into the stored tables of all four loads, and the
+    profile is computed from those tables.
+    """
+    store = store or TableStore(spark, fresh_dir(spark, "store"))
+    m = ActivityModel(spark, folder, inputs=FileInputs(spark, folder))
+    for job in UPSERT_TABLES:
+        RUNNERS[job](store, m)
+    return stored_model(store, m).term_profile

@@ -33,6 +33,7 @@ class ActivityModel:
         self.root = root
         self.inputs = inputs or Inputs(spark, root)
         self.horizon_days = horizon_days
+        self.validated_for: set[str] = set()  # stores that have the rejected files
 
     # Exports
     @cached_property

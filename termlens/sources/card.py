@@ -19,8 +19,9 @@ from termlens.sources.exports import accepted_files
 STATEMENT_TABLE_CLASS = "table table-striped ow-table-responsive"
 TABLE_RE = (r"(?is)<table\b[^>]*\sclass\s*=\s*(?:\"" + STATEMENT_TABLE_CLASS + r"\"|'"
             + STATEMENT_TABLE_CLASS + r"')[^>]*>(.*?)</table\s*>")
-ROW_RE = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-CELL_RE = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
+# End tags of rows and cells are optional: either ends where the next one begins.
+ROW_RE = r"(?is)<tr\b[^>]*>(.*?)(?=</?tr\b|</?t(?:head|body|foot)\b|\z)"
+CELL_RE = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</?t[dh]\b|\z)"
 CARD_DATE_FORMAT = "MM/dd/yyyy h:mm:ss a"
 SEP = "\u0001"
 

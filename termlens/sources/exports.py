@@ -22,8 +22,9 @@ VIEWING_TITLE = "Netflix"
 HISTORY_COLUMNS = ("dtVisit", "sUrl", "sTitle")
 HISTORY_URL_MARK = "hbonow"
 
-# Line ends and commas inside quotes stand as these control characters while a CSV text is split.
-CSV_MARKS, CSV_HELD = "\r\n,", "\u0001\u0002\u0003"
+# A CSV field: quoted text, if a quote is its first character, or all up to the next comma or line end.
+# Nothing here backtracks, so a field may have any length.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^,\n]*+)'
 
 
 def page_title(content: Column) -> Column:
@@ -34,20 +35,20 @@ def page_title(content: Column) -> Column:
 def csv_records(content: Column) -> Column:
     """The records of a CSV text with double-quote quoting, for ``csv_fields``.
 
-    Every second part between quotes is quoted text; its line ends and commas
-    are held back, so that splitting needs no nested pattern and a quoted text
-    may have any length.
+    A quote opens a quoted text only at the start of a field. Anywhere else it is
+    a character like any other, so it can't swallow the lines after it.
     """
-    parts = F.transform(F.split(content, '"'), lambda part, i: F.when(
-        i % 2 == 1, F.translate(part, CSV_MARKS, CSV_HELD)).otherwise(part))
-    return F.split(F.array_join(parts, '"'), r"\r?\n")
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), content), F.lit(rf"\n({CSV_FIELD}(?:,{CSV_FIELD})*+)"), 1)
+    return F.transform(records, lambda r: F.regexp_replace(r, r"\r\z", ""))
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of one of the ``csv_records``, as an array."""
-    return F.transform(F.split(record, ","), lambda f: F.translate(F.when(
+def csv_fields(record: Column, empty=None) -> Column:
+    """The fields of one of the ``csv_records``, as an array. ``empty`` replaces fields without even quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
+    bare = F.lit("") if empty is None else empty
+    return F.transform(fields, lambda f: F.when(f == "", bare).when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f), CSV_HELD, CSV_MARKS))
+        F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def nth(arr: Column, pos: Column) -> Column:

@@ -32,13 +32,12 @@ def ledger_lines(files: DataFrame, markers=PRIMARY_ACCOUNT_MARKERS) -> DataFrame
     so the file's lines are shuffled once.
     """
     led = files.where(F.col("kind") == "ledger")
-    # A marker opens a section wherever it stands, also behind a byte-order mark.
-    content = F.regexp_replace("content", f"(?<=[^\n]){SECTION_MARKER}", f"\n{SECTION_MARKER}")
-    lines = led.select("person_id", "file_id", F.posexplode(F.split(content, "\n")).alias("pos", "raw"))
+    lines = led.select("person_id", "file_id", F.posexplode(F.split("content", "\n")).alias("pos", "raw"))
+    # A marker opens a section wherever it stands, also behind a byte-order mark; what is before it is a part of its own.
     lines = lines.select("person_id", "file_id", (F.col("pos") + 1).cast("int").alias("line_no"),
-                         F.regexp_replace("raw", "\r$", "").alias("line"))
+                         F.posexplode(F.split(F.regexp_replace("raw", "\r$", ""), f"(?={SECTION_MARKER})")).alias("part", "line"))
     is_marker = F.col("line").startswith(SECTION_MARKER)
-    running = (Window.partitionBy("file_id").orderBy("line_no")
+    running = (Window.partitionBy("file_id").orderBy("line_no", "part")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     lines = lines.select(
         "*",

@@ -7,6 +7,8 @@ declared schema pins column types, prunes unused columns at the scan (the
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termlens.schemas import INPUTS
@@ -34,6 +36,12 @@ class Inputs:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with other rows for some tables."""
+        other = copy(self)
+        other._cache = self._cache | tables
+        return other
+
 
 class PersonInputs(Inputs):
     """The input tables limited to some people; shared tables stay whole."""

@@ -11,6 +11,7 @@ from termlens.operators.stats import bootstrap_mean_interval
 from termlens.plans import loads
 from termlens.sinks import TableStore, write_csv_catalog, CATALOG_CSV
 from termlens.sources.calendar import calendar_events
+from termlens.sources.card import card_statements
 from termlens.sources.exports import validate_exports
 from termlens.sources.ledger import SECTION_MARKER, ledger_lines
 from termlens.sources.viewing import history_visits
@@ -28,6 +29,28 @@ def test_quoted_history_fields_of_any_content(spark):
     assert rows[2].series == long.replace('""', '"') and rows[2].movie
 
 
+def test_quotes_inside_titles_keep_every_row(spark):
+    url = "https://play.hbonow.com/episode:"
+    rows = [f'2020-01-0{k} 10:00:00,{url}{k},{title}' for k, title in enumerate(['The 5" Floppy', '"Quoted, in full"', '"Half" quoted', "", '""'], 1)]
+    good = "dtVisit,sUrl,sTitle\r\n" + "\r\n".join(rows)
+    foreign = good.replace(f"{url}3", "https://example.org/3")
+    files = export_files(spark, [(1, 7, "watch_history", good), (2, 8, "watch_history", foreign)])
+    assert {r.file_id: r.reject_reason for r in validate_exports(files).collect()} == {1: None, 2: "foreign_url"}
+    got = {r.line_no: r.series for r in history_visits(files).collect()}
+    assert got == {1: 'The 5" Floppy', 2: "Quoted, in full", 3: '"Half" quoted', 4: "", 5: ""}
+
+
+def test_statement_rows_without_end_tags(spark):
+    cells = [["Date", "Amount", "Balance", "Units", "Memo", "Description"],
+             ["01/02/2020 9:05:00 AM", "$-1.80", "$20.00", "1", "", "CAFE <b>A</b>"], ["01/03/2020 9:05:00 AM", "$-2.10", "$17.90", "1", "x", "CAFE B"]]
+    table = '<title>Transactions</title><table class="table table-striped ow-table-responsive"><thead>{}</table>'
+    closed = "".join("<tr>" + "".join(f"<td>{c}</td>" for c in row) + "</tr>" for row in cells)
+    opened = "<tbody>".join(["<tr>" + "".join(f"<th>{c}" for c in cells[0]), "".join("<tr>" + "".join(f"\n<td>{c}" for c in row) for row in cells[1:])])
+    files = export_files(spark, [(k, 7, "card_statement", table.format(x)) for k, x in ((1, closed), (2, opened))])
+    rows = {f: [tuple(r)[2:] for r in card_statements(files).where(f"file_id = {f}").orderBy("row_no").collect()] for f in (1, 2)}
+    assert rows[1] == rows[2] and [r[-1] for r in rows[1]] == ["CAFE A", "CAFE B"]
+
+
 def event(start_zone, rule):
     return (f"BEGIN:VEVENT\nSUMMARY:ECE 250 - LEC 001\nDTSTART{start_zone}:20200106T100000\n"
             f"DTEND{start_zone}:20200106T110000\nRRULE:{rule}\nEND:VEVENT\n")
@@ -47,10 +70,18 @@ def test_unknown_zones_and_rules_are_reported(spark):
     assert len(starts[4]) == 2
 
 
+def test_rules_with_an_unreadable_part_are_reported(spark):
+    rules = ["FREQ=WEEKLY;BYDAY=XX;COUNT=3", "FREQ=WEEKLY;UNTIL=soon", "FREQ=MONTHLY;BYDAY=1XX", "FREQ=WEEKLY;COUNT=many", "FREQ=WEEKLY;COLOUR=1",
+             "FREQ=WEEKLY;INTERVAL=2;BYDAY=MO,WE;WKST=SU;UNTIL=20200301T000000Z", "FREQ=MONTHLY;BYDAY=-1FR;COUNT=2", "FREQ=YEARLY;BYMONTH=1,2;BYMONTHDAY=-1"]
+    events = calendar_events(export_files(spark, [(1, 7, "calendar", "".join(event("", rule) for rule in rules))]))
+    assert [r.reject_reason for r in events.orderBy("event_no").collect()] == ["bad_rule"] * 5 + [None] * 3
+
+
 def test_ledger_section_behind_a_byte_order_mark(spark):
     row = "\t".join(["1/2/2020", "-", "-", "-", "Coffee", "-", "-", "-", "-2.50", "-"])
     content = f"﻿{SECTION_MARKER}\nChecking\t1\tBank\tCAD\t0\nDate\tTax\n{row}\n"
-    assert [r.description for r in ledger_lines(export_files(spark, [(1, 7, "ledger", content)])).collect()] == ["Coffee"]
+    rows = ledger_lines(export_files(spark, [(1, 7, "ledger", content)])).collect()
+    assert [(r.line_no, r.description) for r in rows] == [(4, "Coffee")]
 
 
 def test_interval_bounds_for_every_group_size(spark):

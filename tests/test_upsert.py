@@ -2,22 +2,13 @@
 
 import tempfile
 
-import pytest
+from fixtures_io import copy_without
 from pyspark.sql import functions as F
 
 from termlens.plans import loads
-from termlens.schemas import INPUTS, PERSON_TABLES
 from termlens.sinks import TableStore
 
 
-def _copy_without(spark, src, dst, drop_people):
-    for name in INPUTS:
-        df = spark.read.schema(INPUTS[name]).parquet(f"{src}/{name}.parquet")
-        if name in PERSON_TABLES:
-            df = df.where(~F.col("person_id").isin(drop_people))
-        df.write.mode("overwrite").parquet(f"{dst}/{name}.parquet")
-
-
 def _rows(store, name):
     return sorted(store.read(name).collect(), key=str)
 
@@ -28,7 +19,7 @@ def test_upsert_equals_full_rebuild(spark, data_dir):
               .select("person_id").distinct().orderBy("person_id").collect()]
     late = people[:1]
     partial = tempfile.mkdtemp(prefix="upsert-in-", dir="/tmp")
-    _copy_without(spark, src, partial, late)
+    copy_without(spark, src, partial, late)
     inc = TableStore(spark, tempfile.mkdtemp(prefix="upsert-inc-", dir="/tmp"))
     full = TableStore(spark, tempfile.mkdtemp(prefix="upsert-full-", dir="/tmp"))
     loads.run_loads(spark, partial, store=inc)
