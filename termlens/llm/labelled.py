@@ -10,6 +10,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that a classifier filters at once.
+STEP = 1000
+
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text",
                    most: int = 8000) -> tuple[pa.Array, np.ndarray]:
@@ -38,7 +41,9 @@ def rows_by_score(docs: DataFrame, text_col: str, score: Callable[[object, pa.Ar
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(wanted(score(model.value, batch.column(at))), pa.bool_()))
+            for start in range(0, len(batch), STEP):  # whole rows are copied step by step
+                part = batch.slice(start, STEP)
+                yield part.filter(pa.array(wanted(score(model.value, part.column(at))), pa.bool_()))
 
     plain = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))  # any name may follow, also one with a dot
     return plain.mapInArrow(kept, plain.schema).toDF(*docs.columns)

@@ -32,11 +32,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
             .select("source", "source_size", F.least("cap", F.col("weight") * F.col("level")).alias("target")))
 
 
-def _copies(rows: DataFrame, weights: tuple[float, ...], most: int, seed: int) -> DataFrame:
-    """The rows (row, id, source, text) with size, source_size, target and copies instead of the text."""
-    shared_dir(rows.sparkSession)
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
+    """One row per row of ``docs``: id, size, source_size, target, copies, taken, source.
+
+    Size is the number of words; ``copies`` is how often the mix holds the
+    document, at most ``most`` times, and ``taken`` the words it adds. Within a
+    source, ordered by size, every document expects target / source size copies.
+    Their running sum starts at one random offset, and a document comes once for
+    each whole number it crosses, so every size is taken in proportion and the
+    words taken stay within about one document of the target. The result depends
+    on rows and ``seed`` only, not on their order or partitions.
+
+    A null or empty text has size 0; a null source is a source. Null and repeated
+    ids are rows like any other, and other columns are ignored.
+    """
+    shared_dir(docs.sparkSession)
     # The range partitions hold each source in order, so a row's rank is its place in its partition and what comes before.
-    rows = (rows.select("row", "id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
             .repartitionByRange("source", "size", "id").sortWithinPartitions("source", "size", "id")
             .withColumn("at", F.monotonically_increasing_id())
             .withColumn("part", F.shiftright("at", 33)).checkpoint())
@@ -53,34 +67,26 @@ def _copies(rows: DataFrame, weights: tuple[float, ...], most: int, seed: int) -
     rank = F.col("at") + F.col("first")
     crossed = F.floor((rank + 1) * F.col("each") + F.col("u")) - F.floor(rank * F.col("each") + F.col("u"))
     return (rows.join(per_part, (F.col("part") == F.col("p")) & F.col("source").eqNullSafe(F.col("s")))
-            .select("row", "size", "source_size", "target", crossed.cast("int").alias("copies")))
-
+            .withColumn("copies", crossed.cast("int"))
+            .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies",
+                    (F.col("copies") * F.col("size")).alias("taken"), F.col("source").alias(source_col)))
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
-    """One row per row of ``docs``: id, size, source_size, target, copies, taken.
 
-    Size is the number of words; ``copies`` is how often the mix holds the
-    document, at most ``most`` times, and ``taken`` the words it adds. Within a
-    source, ordered by size, every document expects target / source size copies.
-    Their running sum starts at one random offset, and a document comes once for
-    each whole number it crosses, so every size is taken in proportion and the
-    words taken stay within about one document of the target. The result depends
-    on rows and ``seed`` only, not on their order or partitions.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **options) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix of ``mix_sources`` holds it, with all its columns.
 
-    A null or empty text has size 0; a null source is a source. Null and repeated
-    ids are rows like any other, and other columns are ignored.
+    Rows with the same id, source and size may stand for each other, so every
+    source reaches its target also if ids are repeated or null.
     """
-    key = F.col(id_col)
-    rows = docs.select(key.alias("row"), key.alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
-    return _copies(rows, weights, most, seed).select(F.col("row").alias(id_col), "size", "source_size", "target", "copies",
-                                                     (F.col("copies") * F.col("size")).alias("taken"))
-
-
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                    weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix of ``mix_sources`` holds it, with all its columns."""
+    mix = mix_sources(docs, id_col, text_col, source_col, **options).select(
+        F.col(id_col).alias("mix_id"), F.col(source_col).alias("mix_source"), F.col("size").alias("mix_size"), "copies")
+    alike = Window.partitionBy("mix_id", "mix_source", "mix_size").orderBy("copies")
+    ours = mix.withColumn("mix_n", F.row_number().over(alike)).where("copies > 0")
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"),
-                       F.col(source_col).alias("source"), F.col(text_col).alias("text"))
-    return (_copies(rows, weights, most, seed).where("copies > 0")
+                       F.col(source_col).alias("source"), size.alias("size"))
+    rows = rows.withColumn("n", F.row_number().over(Window.partitionBy("id", "source", "size").orderBy("id")))
+    return (rows.join(ours, F.col("id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source"))
+                      & (F.col("size") == F.col("mix_size")) & (F.col("n") == F.col("mix_n")))
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
