@@ -18,12 +18,19 @@ from termlens.schemas import LOCATION, LOCATION_BY_DAY
 from termlens.session import fresh_dir, job_dir, path_key, shared_dir
 from termlens.sinks import BUCKET, CATALOG_CSV, TableStore, completed_or_new, person_bucket, write_csv_catalog
 from termlens.sources.files import FileInputs
+from termlens.sources.parsed import ParsedExports, content_fingerprint
 from termlens.sources.tables import Inputs, PersonInputs
 
 JOBS = {"a": "academics", "l": "location", "f": "finances", "m": "media"}
 JOB_ORDER = ("a", "l", "f", "m")
 
 
+def parsed_model(store: TableStore, root: str, inputs: Inputs | None = None) -> ActivityModel:
+    """The model of the inputs below ``root``, with exports parsed once into the store."""
+    inputs = inputs or Inputs(store.spark, root)
+    return ActivityModel(store.spark, root, inputs=inputs, parsed=ParsedExports(store, inputs["export_files"]))
+
+
 def _quarantine_files(store: TableStore, m: ActivityModel) -> None:
     """Store the rejected files with their reasons, once for all loads of a model."""
     if store.path not in m.validated_for:
@@ -52,9 +59,9 @@ STORED_AS = {"important_locations": "places"}
 
 def stored_model(store: TableStore, m: ActivityModel) -> ActivityModel:
     """The model with its stored tables in place of those parsed from exports."""
-    out = ActivityModel(m.spark, m.root, m.horizon_days, m.inputs)
+    out, unstored = (ActivityModel(m.spark, m.root, m.horizon_days, m.inputs) for _ in range(2))
     for job, names in UPSERT_TABLES.items():
-        for name, parsed in m.tables_of(job).items():
+        for name, parsed in unstored.tables_of(job).items():
             if store.complete(name):
                 setattr(out, STORED_AS.get(name, name), store.read(name, parsed.schema))
     if store.complete("location"):
@@ -143,24 +150,24 @@ def _refresh_days(store: TableStore) -> None:
 # Entry points taking (spark, root)
 def load_academics(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_inputs(spark, root)
-    return _report(store, run_academics(store, ActivityModel(spark, root)))
+    return _report(store, run_academics(store, parsed_model(store, root)))
 
 
 def load_location(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_inputs(spark, root)
-    run_location(store, ActivityModel(spark, root))
+    run_location(store, parsed_model(store, root))
     return store.read("location", LOCATION)
 
 
 def load_finances(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_inputs(spark, root)
-    run_finances(store, ActivityModel(spark, root))
+    run_finances(store, parsed_model(store, root))
     return store.read("finances")
 
 
 def load_media(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_inputs(spark, root)
-    run_media(store, ActivityModel(spark, root))
+    run_media(store, parsed_model(store, root))
     return store.read("media")
 
 
@@ -189,7 +196,7 @@ def run_loads(spark: SparkSession, root: str, flags=(), store: TableStore | None
     codes, invalid = parse_flags(list(flags))
     for f in invalid:
         logging.getLogger("termlens").warning("invalid flag %r skipped", f)
-    m = ActivityModel(spark, root)
+    m = parsed_model(store, root)
     schema = "step int, job string, table_name string, row_count bigint"
     out = spark.createDataFrame([], schema)
     for step, code in enumerate(codes, start=1):
@@ -202,6 +209,20 @@ def run_loads(spark: SparkSession, root: str, flags=(), store: TableStore | None
     return out
 
 
+def store_parsed_exports(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Parse every distinct export once into stored tables, and list the files.
+
+    One row per export file: the first file with the same kind and content, which
+    stands for it, and the number of rows that the content gives. Later jobs read
+    those rows, and a later run parses only contents that are new. Rejected files
+    have no records; they are stored with their reason.
+    """
+    store = store or TableStore.for_inputs(spark, root)
+    m = parsed_model(store, root)
+    _quarantine_files(store, m)
+    return m.parsed.files.select("file_id", "person_id", "kind", "parsed_file_id", "records")
+
+
 def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Refresh both catalogues from the viewing pages, fill unknown film runtimes
     from the recorded lookups and write both as header CSV to new folders.
@@ -216,7 +237,7 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
     if out is None:
         read = [inputs["export_files"].where("kind = 'viewing_page'"), inputs["series_runtimes"],
                 inputs["movie_runtimes"], inputs["title_lookups"]]
-        out = job_dir(spark, "catalogs", path_key(" ".join(map(_content_key, read))))
+        out = job_dir(spark, "catalogs", path_key(" ".join(map(content_fingerprint, read))))
     store = TableStore(spark, out)
     series_path, series_done = completed_or_new(store, "series_runtimes")
     if not series_done:
@@ -231,11 +252,6 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
                                   "runtime")))
 
 
-def _content_key(df: DataFrame) -> str:
-    """The same text for the same rows in any order."""
-    return "{} {}".format(*df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
-
-
 # Incremental update of the stored tables
 UPSERT_TABLES = {
     "academics": ["schedule", "important_dates", "transcript", "email"],
@@ -257,7 +273,7 @@ def changed_people(spark: SparkSession, root: str, since, store: TableStore) ->
     """People with an export uploaded after ``since``, or whose periods,
     transcript, geofences or pings differ from what the store holds."""
     full = ActivityModel(spark, root)
-    recent = full.files.where(F.col("exported_at") > F.lit(since).cast("timestamp_ntz")).select(
+    recent = full.inputs["export_files"].where(F.col("exported_at") > F.lit(since).cast("timestamp_ntz")).select(
         "person_id")
     parts = [recent]
     pairs = [("important_dates", full.important_dates), ("transcript", full.transcript),
@@ -279,19 +295,9 @@ def changed_people(spark: SparkSession, root: str, since, store: TableStore) ->
 
 
 def _replace_buckets(store: TableStore, name: str, rows: DataFrame, touched: DataFrame) -> None:
-    """Put ``rows``, already computed, in place of the stored rows of the touched buckets.
-
-    If one of them would be left empty, the whole table is written again, since
-    a bucket without new rows keeps its old files.
-    """
-    present = rows.select(person_bucket(F.col("person_id")).alias(BUCKET)).distinct()
-    empty = touched.join(present, touched[BUCKET].eqNullSafe(present[BUCKET]), "left_anti")
-    if empty.isEmpty():
-        store.write(name, rows, dynamic=True)
-        return
-    old = store.read(name, with_bucket=True)
-    others = old.join(touched, old[BUCKET].eqNullSafe(touched[BUCKET]), "left_anti").drop(BUCKET)
-    store.write(name, others.select(*rows.columns).unionByName(rows).checkpoint())
+    """Put ``rows``, already computed, in place of the stored rows of the touched person buckets."""
+    rows = rows.withColumn(BUCKET, person_bucket(F.col("person_id"))).hint("rebalance", BUCKET)
+    store.replace_partitions(name, rows, touched, BUCKET, store.read(name, with_bucket=True))
 
 
 def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:00:00",
@@ -311,8 +317,8 @@ def upsert_person_exports(spark: SparkSession, root: str, since="1970-01-01 00:0
     store = store or TableStore.for_inputs(spark, root)
     shared_dir(spark)
     people = changed_people(spark, root, since, store).checkpoint()
-    rebuilt = ActivityModel(spark, root, inputs=PersonInputs(spark, root, people))
-    whole_model = ActivityModel(spark, root)
+    whole_model = parsed_model(store, root)
+    rebuilt = ActivityModel(spark, root, inputs=PersonInputs(spark, root, people), parsed=whole_model.parsed.of(people))
     # New runtimes concern people whose exports didn't change, so the media table is then built anew.
     stale_media = not store.exists("media_runtimes") or not _same_rows(
         store.read("media_runtimes"), known_runtimes(whole_model.inputs))
@@ -362,7 +368,8 @@ def erase_people(spark: SparkSession, root: str, person_ids: list[int] | None =
 
     By default it removes the person with the smallest id among the export files,
     from a store that it fills first. Only the files of these people's buckets are
-    read and written again, so no stored file keeps a row of theirs. A catalogue
+    read and written again, so no stored file keeps a row of theirs. Parsed exports
+    go too, unless someone else has uploaded the same content. A catalogue
     entry that nobody else has watched becomes a media row without a person.
     Returns one row per table: the rows removed, and those it has now. Unknown
     people, and those removed before, remove nothing.
@@ -376,7 +383,7 @@ def erase_people(spark: SparkSession, root: str, person_ids: list[int] | None =
     theirs = F.coalesce(F.col("person_id").isin(person_ids), F.lit(False))
     tables = [name for names in UPSERT_TABLES.values() for name in names]
     counts = []
-    for name in [*tables, "rejected_files", "rejected_events"]:
+    for name in [*tables, "rejected_files", "rejected_events", "parsed_files"]:
         if not store.complete(name):
             continue
         old = store.read(name, with_bucket=True)
@@ -391,6 +398,8 @@ def erase_people(spark: SparkSession, root: str, person_ids: list[int] | None =
             _replace_buckets(store, name, left.checkpoint(), touched.checkpoint())
         if name in tables:
             counts.append((name, removed, store.read(name).count()))
+        elif name == "parsed_files" and removed:
+            ParsedExports(store, m.inputs["export_files"]).forget_unused()
     _refresh_days(store)
     register_views(store, m)
     return spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")
@@ -408,7 +417,7 @@ def apply_refreshed_runtimes(spark: SparkSession, root: str, store: TableStore |
     movies, series = (known.where(F.col("catalog") == kind) for kind in ("movie", "series"))
     inputs = Inputs(spark, root).replacing(movie_runtimes=movies.select(F.col("name").alias("title"), "runtime"),
                                            series_runtimes=series.select(F.col("name").alias("series"), "runtime"))
-    run_media(store, ActivityModel(spark, root, inputs=inputs))
+    run_media(store, parsed_model(store, root, inputs))
     return spark.table("media_consumption")
 
 
@@ -419,7 +428,7 @@ def profile_from_files(spark: SparkSession, folder: str, store: TableStore | Non
     profile is computed from those tables.
     """
     store = store or TableStore(spark, fresh_dir(spark, "store"))
-    m = ActivityModel(spark, folder, inputs=FileInputs(spark, folder))
+    m = parsed_model(store, folder, FileInputs(spark, folder))
     for job in UPSERT_TABLES:
         RUNNERS[job](store, m)
     return stored_model(store, m).term_profile

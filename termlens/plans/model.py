@@ -13,26 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlens.operators.recurrence import DEFAULT_HORIZON_DAYS, expand_recurrences
 from termlens.plans import academics, catalogs, finance, location, media, profile
-from termlens.sources.calendar import calendar_events
-from termlens.sources.card import card_statements
 from termlens.sources.exports import validate_exports
-from termlens.sources.ledger import ledger_lines
 from termlens.sources.location import geofences, location_history
-from termlens.sources.mailbox import mail_headers
+from termlens.sources.parsed import PARSERS, ParsedExports
 from termlens.sources.tables import Inputs
-from termlens.sources.viewing import history_visits, viewing_pages
 from pyspark.sql import functions as F
 
 
 class ActivityModel:
-    """Derived tables of the inputs below ``root``, built lazily and once."""
+    """Derived tables of the inputs below ``root``, built lazily and once.
+
+    With ``parsed``, the rows of export files come from there instead of being
+    parsed in each plan that needs them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, horizon_days: int = DEFAULT_HORIZON_DAYS,
-                 inputs: Inputs | None = None):
+                 inputs: Inputs | None = None, parsed: ParsedExports | None = None):
         self.spark = spark
         self.root = root
         self.inputs = inputs or Inputs(spark, root)
         self.horizon_days = horizon_days
+        self.parsed = parsed
         self.validated_for: set[str] = set()  # stores that have the rejected files
 
     # Exports
@@ -43,12 +44,15 @@ class ActivityModel:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return validate_exports(self.files)
+        return validate_exports(self.files) if self.parsed is None else self.parsed.verdicts
+
+    def export_rows(self, kind: str) -> DataFrame:
+        return PARSERS[kind](self.files) if self.parsed is None else self.parsed.rows(kind)
 
     # Academics
     @cached_property
     def calendar_events(self) -> DataFrame:
-        return calendar_events(self.files)
+        return self.export_rows("calendar")
 
     @cached_property
     def occurrences(self) -> DataFrame:
@@ -69,7 +73,7 @@ class ActivityModel:
 
     @cached_property
     def mail_headers(self) -> DataFrame:
-        return mail_headers(self.files)
+        return self.export_rows("mailbox")
 
     @cached_property
     def email(self) -> DataFrame:
@@ -131,7 +135,7 @@ class ActivityModel:
     # Finance
     @cached_property
     def ledger_lines(self) -> DataFrame:
-        return ledger_lines(self.files)
+        return self.export_rows("ledger")
 
     @cached_property
     def ledger_transactions(self) -> DataFrame:
@@ -139,7 +143,7 @@ class ActivityModel:
 
     @cached_property
     def card_rows(self) -> DataFrame:
-        return card_statements(self.files)
+        return self.export_rows("card_statement")
 
     @cached_property
     def card_transactions(self) -> DataFrame:
@@ -160,11 +164,11 @@ class ActivityModel:
     # Media
     @cached_property
     def viewing_pages(self) -> DataFrame:
-        return viewing_pages(self.files)
+        return self.export_rows("viewing_page")
 
     @cached_property
     def watch_history(self) -> DataFrame:
-        return media.watch_history(history_visits(self.files))
+        return media.watch_history(self.export_rows("watch_history"))
 
     @cached_property
     def viewings(self) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from termlens.operators import visits
 from termlens.plans import academics, finance, location, media, profile
 from termlens.plans.catalogs import backfill_runtimes
+from termlens.plans.loads import parsed_model
 from termlens.plans.model import ActivityModel
+from termlens.sinks import TableStore
 from termlens.sources.ledger import LEDGER_LINE_COLUMNS
 
 
@@ -17,6 +19,11 @@ def _m(spark: SparkSession, root: str) -> ActivityModel:
     return ActivityModel(spark, root)
 
 
+def _parsed(spark: SparkSession, root: str) -> ActivityModel:
+    """For jobs on several kinds of export: each export is parsed once, into the shared folder."""
+    return parsed_model(TableStore.for_inputs(spark, root), root)
+
+
 # Exports and academics
 def validate_exports(spark: SparkSession, root: str) -> DataFrame:
     return _m(spark, root).verdicts
@@ -206,29 +213,29 @@ def ingest_watch_history(spark, root):
 
 
 def media_table(spark, root):
-    return _m(spark, root).media
+    return _parsed(spark, root).media
 
 
 def media_consumption(spark, root):
-    return _m(spark, root).media_consumption
+    return _parsed(spark, root).media_consumption
 
 
 def term_screen_time_by_service(spark, root):
-    m = _m(spark, root)
+    m = _parsed(spark, root)
     return media.screen_time_by_service(m.timed_viewings, m.important_dates)
 
 
 def media_by_weekday(spark, root):
-    return media.media_by_weekday(_m(spark, root).media)
+    return media.media_by_weekday(_parsed(spark, root).media)
 
 
 def hours_watched_by_semester(spark, root):
-    mc = _m(spark, root).media_consumption
+    mc = _parsed(spark, root).media_consumption
     return profile.metric_by_semester(mc, "hours_watched", F.col("semester") > 0)
 
 
 def preview_media_consumption(spark, root, n: int = 5):
-    return media.preview_consumption(_m(spark, root).media_consumption, n)
+    return media.preview_consumption(_parsed(spark, root).media_consumption, n)
 
 
 def refresh_series_catalog(spark, root):
@@ -246,29 +253,29 @@ def backfill_movie_runtimes(spark, root):
 
 # Profile and statistics
 def term_profile(spark, root):
-    return _m(spark, root).term_profile
+    return _parsed(spark, root).term_profile
 
 
 def profile_correlations(spark, root):
-    return profile.profile_correlations(_m(spark, root).term_profile)
+    return profile.profile_correlations(_parsed(spark, root).term_profile)
 
 
 def term_trends(spark, root):
-    m = _m(spark, root)
+    m = _parsed(spark, root)
     return profile.term_trends(m.term_attendance, m.gpa_by_semester, m.term_profile)
 
 
 def gpa_drivers(spark, root):
-    return profile.gpa_drivers(_m(spark, root).term_profile)
+    return profile.gpa_drivers(_parsed(spark, root).term_profile)
 
 
 def profile_minmax(spark, root):
-    return _m(spark, root).profile_minmax
+    return _parsed(spark, root).profile_minmax
 
 
 def profile_zscores(spark, root):
-    return profile.profile_zscores(_m(spark, root).profile_minmax)
+    return profile.profile_zscores(_parsed(spark, root).profile_minmax)
 
 
 def cohort_semester_profile(spark, root):
-    return profile.cohort_semester_profile(_m(spark, root).term_profile)
+    return profile.cohort_semester_profile(_parsed(spark, root).term_profile)

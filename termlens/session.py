@@ -63,6 +63,12 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def remove_created(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller got from ``fresh_dir`` and filled in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def path_key(path: str) -> str:
     """A short, stable folder name derived from an input path."""
     import hashlib

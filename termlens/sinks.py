@@ -56,6 +56,19 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         w.parquet(self.table_path(name))
 
+    def replace_partitions(self, name: str, rows: DataFrame, touched: DataFrame, column: str, old: DataFrame) -> None:
+        """Put ``rows``, already computed, in place of the ``old`` stored rows of the touched partitions.
+
+        If one of them would be left empty, the whole table is written again, since
+        a partition without new rows keeps its old files.
+        """
+        present = rows.select(column).distinct()
+        if touched.join(present, touched[column].eqNullSafe(present[column]), "left_anti").isEmpty():
+            self.write(name, rows, partition_by=[column], dynamic=True)
+            return
+        others = old.join(touched, old[column].eqNullSafe(touched[column]), "left_anti")
+        self.write(name, others.select(*rows.columns).unionByName(rows).checkpoint(), partition_by=[column])
+
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.table_path(name)).schema

@@ -25,7 +25,7 @@ def test_erased_people_leave_what_a_load_without_them_gives(spark, data_dir, tmp
     for name, removed in before.items():
         assert rows(store.read(name)) == rows(rebuilt.read(name)), name
         assert report[name] == (removed, rebuilt.read(name).count())
-    for name in (*before, "rejected_files", "rejected_events"):
+    for name in (*before, "rejected_files", "rejected_events", "parsed_files"):
         raw = spark.read.option("recursiveFileLookup", True).parquet(store.table_path(name))
         assert raw.where(F.col("person_id") == person).isEmpty(), name
     again = loads.erase_people(spark, root, store=store, person_ids=[person]).collect()
