@@ -9,10 +9,12 @@ tables over the codes, and checks the close ones by their exact cosine.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,39 +22,79 @@ from termlens.llm.components import connected_components, spanning_links
 from termlens.llm.vectors import block_of, matrix, usable_vectors
 from termlens.session import shared_dir
 
-#: Rows that the centres and codes are fitted on, and centres at most.
-FITTED_ON, MOST_LISTS = 20_000, 4096
+#: About how many rows the centres and codes are fitted on, and at least how many of each length if there are more.
+FITTED_ON, FITTED_LEAST = 20_000, 256
 CODES = 64
+#: Below this number of lists, their sizes travel to every task.
+FEW_LISTS = 200_000
 
 
 class Quantizer:
-    """Coarse centres, and CODES residual centres in each subspace."""
+    """The lists of vectors of one length, and CODES residual centres in each subspace.
 
-    def __init__(self, sample: np.ndarray, lists: int, spaces: int):
+    A list's centre is a coarse centre, plus one of a few fine offsets if there are
+    more lists than coarse centres. Lists are numbered from ``first``.
+    """
+
+    def __init__(self, sample: np.ndarray, lists: int, spaces: int, coarse: int, first: int):
         rng = np.random.default_rng(11)
-        self.centres = k_means(sample, lists, rng)
-        rest = sample - self.centres[nearest(sample, self.centres)]
+        most = max(1, len(sample) // 4)
+        self.coarse = k_means(sample, min(lists, coarse, most), rng)
+        rest = sample - self.coarse[nearest(sample, self.coarse)]
+        fine = min(-(-lists // len(self.coarse)), most)
+        self.fine = k_means(rest, fine, rng) if fine > 1 else np.zeros((1, sample.shape[1]))
+        self.first, self.lists = first, len(self.coarse) * len(self.fine)
+        self.probes = min(self.lists, 8 + math.isqrt(min(self.lists, coarse)))
         self.cuts = np.linspace(0, sample.shape[1], min(spaces, sample.shape[1]) + 1).astype(int)
+        rest = sample - self.centres(self.visits(sample, 0.0)[0])
         self.books = [k_means(rest[:, a:b], CODES, rng) for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True)]
 
-    def encode(self, vectors: np.ndarray, home: np.ndarray) -> np.ndarray:
-        rest = vectors - self.centres[home]
-        return np.stack([nearest(rest[:, a:b], book)
-                         for a, b, book in zip(self.cuts[:-1], self.cuts[1:], self.books, strict=True)], 1).astype(np.uint8)
+    def centres(self, lists: np.ndarray) -> np.ndarray:
+        at = lists - self.first
+        return self.coarse[at // len(self.fine)] + self.fine[at % len(self.fine)]
+
+    def visits(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's own list; then the rows and lists of all visits.
+
+        A vector within ``reach`` of this one lies in another list only if the
+        plane halfway between both centres is within reach too, so the other lists
+        are left out. Of the rest, a vector visits the nearest ones.
+        """
+        own, rows, lists = [], [], []
+        for k in range(0, len(vectors), 512):
+            part = vectors[k:k + 512]
+            far = square_distances(part, self.coarse)
+            number = np.broadcast_to(np.arange(len(self.coarse)), far.shape)
+            if len(self.fine) > 1:
+                number = np.argpartition(far, min(8, far.shape[1]) - 1, 1)[:, :8]
+                far = np.concatenate([square_distances(part - self.coarse[c], self.fine) for c in number.T], 1)
+                number = (number[:, :, None] * len(self.fine) + np.arange(len(self.fine))).reshape(len(part), -1)
+            near = np.argpartition(far, min(self.probes, far.shape[1]) - 1, 1)[:, :self.probes]
+            far, number = (np.take_along_axis(x, near, 1) for x in (far, number))
+            home = far.argmin(1)[:, None]
+            own.append(np.take_along_axis(number, home, 1)[:, 0] + self.first)
+            between = np.sqrt(((self.centres(number + self.first) - self.centres(own[-1])[:, None]) ** 2).sum(2))
+            i, j = np.nonzero(far - np.take_along_axis(far, home, 1) <= 2 * reach * between + 1e-9)
+            rows.append(i + k)
+            lists.append(number[i, j] + self.first)
+        return tuple(map(np.concatenate, (own, rows, lists)))
+
+    def encode(self, vectors: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of each vector, and how far it is from what they stand for."""
+        rest = vectors - self.centres(home)
+        codes = np.stack([nearest(rest[:, a:b], book)
+                          for a, b, book in zip(self.cuts[:-1], self.cuts[1:], self.books, strict=True)], 1).astype(np.uint8)
+        shown = np.concatenate([book[codes[:, s]] for s, book in enumerate(self.books)], 1)
+        return codes, np.sqrt(((rest - shown) ** 2).sum(1))
 
     def distances(self, vectors: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
         """Squared distance of each vector to each coded member of one list."""
-        rest = vectors - self.centres[home]
+        rest = vectors - self.centres(np.array([home]))
         total = np.zeros((len(vectors), len(codes)), np.float32)
         for space, (a, b) in enumerate(zip(self.cuts[:-1], self.cuts[1:], strict=True)):
             total += square_distances(rest[:, a:b], self.books[space]).astype(np.float32)[:, codes[:, space]]
         return total
 
-    def errors(self, vectors: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
-        """How far each member is from what its codes stand for."""
-        shown = np.concatenate([book[codes[:, s]] for s, book in enumerate(self.books)], 1) + self.centres[home]
-        return np.sqrt(((vectors - shown) ** 2).sum(1))
-
 
 def square_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a ** 2).sum(1)[:, None] + (b ** 2).sum(1)[None, :] - 2 * a @ b.T, 0)
@@ -77,21 +119,22 @@ def k_means(rows: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 6)
 
 
 def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95,
-                 list_rows: int = 256, spaces: int = 16, block: int = 2048) -> DataFrame:
+                 list_rows: int = 256, spaces: int = 16, block: int = 2048, coarse: int = 4096) -> DataFrame:
     """One row per id: id, n_links, component_id, kept.
 
     Two vectors are linked when their cosine is at least ``threshold``, computed
     in double precision. ``component_id`` is the smallest id reachable by links,
     and ``kept`` marks that vector. Null and zero vectors, and those with null or
-    non-finite components, link with nothing; so do vectors of another length
-    than most. Of a repeated id the smallest vector counts. Rows without an id
-    are left out, and other columns are ignored.
+    non-finite components, link with nothing. Vectors of every length are compared,
+    each with those of its own length. Of a repeated id the smallest vector counts.
+    Rows without an id are left out, and other columns are ignored.
 
     Equal vectors are joined first and compared once. There is a list for every
-    ``list_rows`` vectors, up to MOST_LISTS, and each vector visits the nearest
-    ones, more of them the more lists there are. Centres and codes are fitted on
-    FITTED_ON rows; every row is indexed. Members and visitors of a list meet in
-    blocks of about ``block``, so a list of any size is spread over tasks.
+    ``list_rows`` vectors, however many there are; above ``coarse`` lists, their
+    centres are searched in two steps. Each vector visits the nearest lists that can
+    hold a link. Centres and codes are fitted on about FITTED_ON rows; every row is
+    indexed. Members and visitors of a list meet in blocks of about ``block``, so a
+    list of any size is spread over tasks.
     """
     spark = table.sparkSession
     shared_dir(spark)
@@ -99,36 +142,46 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     kind = usable.schema["vector"].dataType.simpleString()
     groups = usable.groupBy("vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")).checkpoint()
     ids = table.select(F.col(id_col).cast("long").alias("id")).where("id is not null").distinct()
-    common = groups.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if common is None:
+    lengths = groups.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("rows")).checkpoint()
+    counts = dict(lengths.collect())  # one row for each length that occurs
+    if not counts:
         return _result(ids.withColumn("n_links", F.lit(0).cast("long")).withColumn("component_id", F.col("id")), id_col)
-    length, count = common
-    rows = groups.where(F.size("vector") == length)
-    sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("rep")).limit(FITTED_ON).select("vector").collect()])
-    sample = _unit(sample)
-    lists = min(MOST_LISTS, max(1, len(sample) // 4), -(-count // list_rows))
-    model = spark.sparkContext.broadcast(Quantizer(sample, lists, spaces))
-    lists = len(model.value.centres)
-    probes = min(lists, 8 + math.isqrt(lists))
+    share = F.greatest(F.lit(FITTED_ON / sum(counts.values())), F.lit(FITTED_LEAST) / F.col("rows"))
+    sample = defaultdict(list)
+    for row in (groups.join(F.broadcast(lengths), F.size("vector") == F.col("length"))
+                .where(F.pmod(F.xxhash64("rep"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("rep").select("vector").toLocalIterator()):
+        sample[len(row[0])].append(row[0])
+    models, lists = {}, 0
+    for length, vectors in sorted(sample.items()):
+        models[length] = Quantizer(_unit(np.array(vectors, float)), -(-counts[length] // list_rows), spaces, coarse, lists)
+        lists += models[length].lists
+    model = spark.sparkContext.broadcast(models)
+    reach = math.sqrt(max(0.0, 2 - 2 * threshold))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                near = square_distances(_unit(matrix(batch.column(0))), model.value.centres)
-                visits = np.argpartition(near, probes - 1, 1)[:, :probes].astype(np.int32)
-                at = pa.array(np.arange(0, probes * len(batch) + 1, probes, dtype=np.int32))
+            sizes = pc.list_value_length(batch.column(0))
+            for length in sizes.unique().to_pylist():
+                part, own = batch.filter(pc.equal(sizes, length)), model.value[length]
+                vectors = _unit(matrix(part.column(0)))
+                home, rows, visits = own.visits(vectors, reach)
+                codes, errors = own.encode(vectors, home)
+                at = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(near.argmin(1).astype(np.int32)), pa.ListArray.from_arrays(at, pa.array(visits.ravel()))],
-                    ["vector", "id", "copies", "home", "visits"])
+                    [*part.columns, pa.array(home), pa.ListArray.from_arrays(at, pa.array(visits)),
+                     pa.array([x.tobytes() for x in codes], pa.binary()), pa.array(errors)],
+                    ["vector", "id", "copies", "home", "visits", "codes", "error"])
 
-    indexed = rows.mapInArrow(placed, f"vector {kind}, id long, copies long, home int, visits array<int>").checkpoint()
-    members = indexed.select("id", "copies", "vector", F.col("home").alias("list"))
+    indexed = groups.mapInArrow(
+        placed, f"vector {kind}, id long, copies long, home long, visits array<long>, codes binary, error double").checkpoint()
+    members = indexed.select("id", "copies", "vector", "codes", "error", F.col("home").alias("list"))
     visitors = indexed.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.explode("visits").alias("list"))
-    # one row for each of at most MOST_LISTS lists
-    sizes = F.broadcast(members.groupBy("list").count().withColumnRenamed("count", "members")
-                        .join(visitors.groupBy("list").count().withColumnRenamed("count", "visitors"), "list")
-                        .select("list", F.ceil(F.col("members") / block).cast("int").alias("m_parts"),
-                                F.ceil(F.col("visitors") / block).cast("int").alias("v_parts")).checkpoint())
+    sizes = (members.groupBy("list").count().withColumnRenamed("count", "members")
+             .join(visitors.groupBy("list").count().withColumnRenamed("count", "visitors"), "list")
+             .select("list", F.ceil(F.col("members") / block).cast("int").alias("m_parts"),
+                     F.ceil(F.col("visitors") / block).cast("int").alias("v_parts")).checkpoint())
+    if lists <= FEW_LISTS:
+        sizes = F.broadcast(sizes)
     members = members.join(sizes, "list").withColumn("m", block_of("id", F.col("m_parts"))).withColumn(
         "v", F.explode(F.sequence(F.lit(0), F.col("v_parts") - 1)))
     visitors = visitors.join(sizes, "list").withColumn("v", block_of("id", F.col("v_parts"))).withColumn(
@@ -160,7 +213,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows ** 2).sum(1, keepdims=True))
 
 
-def _compare(ours: pa.Table, theirs: pa.Table, model: Quantizer, threshold: float) -> pa.Table:
+def _compare(ours: pa.Table, theirs: pa.Table, models: dict[int, Quantizer], threshold: float) -> pa.Table:
     """Links between visitors and members of one list."""
     nothing = pa.table({c: pa.array([], pa.int64()) for c in ("id", "links", "root")})
     if not len(ours) or not len(theirs):
@@ -168,9 +221,10 @@ def _compare(ours: pa.Table, theirs: pa.Table, model: Quantizer, threshold: floa
     a, b = _unit(matrix(ours.column("vector"))), _unit(matrix(theirs.column("vector")))
     a_ids, b_ids, copies = (t.to_numpy() for t in (ours.column("id"), theirs.column("id"), theirs.column("copies")))
     home = theirs.column("list")[0].as_py()
-    codes = model.encode(b, np.full(len(b), home))
+    model = models[b.shape[1]]
+    codes = np.frombuffer(b"".join(theirs.column("codes").to_pylist()), np.uint8).reshape(len(b), -1)
     # A vector within reach of a member is within reach plus the member's own error of its codes.
-    reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + model.errors(b, codes, home)
+    reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + theirs.column("error").to_numpy()
     links, ends = np.zeros(len(a), np.int64), []
     for k in range(0, len(a), 256):
         i, j = np.nonzero(model.distances(a[k:k + 256], codes, home) <= reach ** 2 + 1e-4)

@@ -2,12 +2,16 @@
 
 For vectors a and b and any pivot p, | |a-p| - |b-p| | is at most |a-b|, so the
 largest such difference over many pivots bounds the inner product
-(|a|^2 + |b|^2 - |a-b|^2) / 2 from above. Candidates are evaluated in the order
-of their bounds until no bound left reaches the k-th best score.
+(|a|^2 + |b|^2 - |a-b|^2) / 2 from above. Rows near the same pivots form cells,
+and one bound holds for a whole cell. Cells are evaluated in the order of their
+bounds, each for many queries in one matrix product, until no bound left reaches
+a query's k-th best score.
 """
 
 from __future__ import annotations
 
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,6 +21,8 @@ from termlens.llm.vectors import block_of, matrix, usable_vectors
 
 #: Sums of products below this are exact in double precision.
 EXACT = float(1 << 53)
+#: Rows of a cell.
+CELL = 256
 
 
 def top_scores(table: DataFrame, queries: str, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 20,
@@ -61,55 +67,68 @@ def pivot_table(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _search(ours: pa.Table, theirs: pa.Table, k: int, pivots: int) -> pa.Table:
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    if len(ours) and len(theirs):
-        asked, rows = matrix(ours.column("vector")), matrix(theirs.column("vector"))
-        ask_ids, ids = ours.column("id").to_numpy(), theirs.column("id").to_numpy()
-        by_id = np.argsort(ids)
-        ids, rows = ids[by_id], rows[by_id]
-        exact = max(np.abs(asked).max(), np.abs(rows).max()) ** 2 * rows.shape[1] < EXACT
+class Cells:
+    """Rows in groups of at most CELL, with the range of their distances to each pivot."""
+
+    def __init__(self, rows: np.ndarray, pivots: int):
         chosen = rows[np.random.default_rng(len(rows)).choice(len(rows), min(pivots, len(rows)), replace=False)]
-        near, far = pivot_table(asked, chosen), pivot_table(rows, chosen).T.copy()
-        norms, own_norms = (rows ** 2).sum(1), (asked ** 2).sum(1)
-        for query, vector in enumerate(asked):
-            least = np.zeros(len(rows))
-            for pivot in range(len(chosen)):
-                np.maximum(least, np.abs(far[pivot] - near[query, pivot]), out=least)
-            bound = (norms + own_norms[query] - least ** 2) / 2
-            bound += 1e-9 * (norms + own_norms[query]) + 1e-6  # for the rounding of distances
-            bound[ids == ask_ids[query]] = -np.inf
-            found.append((np.full(k, ask_ids[query]), *_best(ids, rows, vector, bound, k, exact)))
-    if not found:
+        far = pivot_table(rows, chosen)
+        # by nearest pivot, then by the distance to it
+        by = far[:, :max(1, len(rows) // CELL)].argmin(1)
+        self.order = np.lexsort((far[np.arange(len(rows)), by], by))
+        self.starts = np.arange(0, len(rows), CELL)
+        far, self.chosen = far[self.order], chosen
+        self.low, self.high = np.minimum.reduceat(far, self.starts), np.maximum.reduceat(far, self.starts)
+        self.norms = np.maximum.reduceat((rows[self.order] ** 2).sum(1), self.starts)
+
+    def bounds(self, asked: np.ndarray) -> np.ndarray:
+        """For each query and cell, a score that no row of the cell exceeds."""
+        near, gap = pivot_table(asked, self.chosen), np.zeros((len(asked), len(self.starts)))
+        for pivot in range(len(self.chosen)):
+            own = near[:, pivot, None]
+            np.maximum(gap, np.maximum(self.low[:, pivot] - own, own - self.high[:, pivot]), out=gap)
+        norms = (asked ** 2).sum(1)[:, None] + self.norms
+        return (norms - gap ** 2) / 2 + 1e-9 * norms + 1e-6  # for the rounding of distances
+
+
+def _search(ours: pa.Table, theirs: pa.Table, k: int, pivots: int) -> pa.Table:
+    """The k best rows of each query; ties go to the smaller id."""
+    if not len(ours) or not len(theirs):
         return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
-    return pa.table({"query_id": np.concatenate([q[:len(i)] for q, i, _ in found]),
-                     "vec_id": np.concatenate([i for _, i, _ in found]),
-                     "score": np.concatenate([s for _, _, s in found])})
-
-
-def _best(ids: np.ndarray, rows: np.ndarray, vector: np.ndarray, bound: np.ndarray, k: int,
-          exact: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best rows, evaluated by falling bound in steps that double."""
-    left = np.flatnonzero(bound > -np.inf)
-    at, scores, step = np.zeros(0, np.int64), np.zeros(0, np.int64), 8 * k
-    while len(left):
-        if len(left) > step:
-            cut = np.partition(bound[left], len(left) - step)[len(left) - step]
-            now, left = left[bound[left] >= cut], left[bound[left] < cut]
-        else:
-            now, left = left, left[:0]
-        at = np.concatenate([at, now])
-        scores = np.concatenate([scores, _products(rows[now], vector, exact)])
-        order = np.lexsort((ids[at], -scores if exact else ~scores))[:k]
-        at, scores = at[order], scores[order]
-        if len(at) == k:
-            left = left[bound[left] >= scores[-1]]
-        step *= 4
-    return ids[at], scores
-
-
-def _products(rows: np.ndarray, vector: np.ndarray, exact: bool) -> np.ndarray:
+    asked, rows = matrix(ours.column("vector")), matrix(theirs.column("vector"))
+    ask_ids, ids = ours.column("id").to_numpy(), theirs.column("id").to_numpy()
+    exact = max(np.abs(asked).max(), np.abs(rows).max()) ** 2 * rows.shape[1] < EXACT
+    cells = Cells(rows, pivots)
+    ids, rows, bound = ids[cells.order], rows[cells.order], cells.bounds(asked)
+    best = [np.zeros(0, np.int64)] * 3  # query, row, score
+    least = np.full(len(asked), -np.inf)
+
+    def evaluate(cell: int, queries: np.ndarray) -> None:
+        """Take the rows of a cell that reach the k-th best score of these queries."""
+        start = cells.starts[cell]
+        scores = _products(asked[queries], rows[start:start + CELL], exact)
+        i, j = np.nonzero((scores >= least[queries, None]) & (ask_ids[queries, None] != ids[start:start + CELL]))
+        query, row, score = (np.concatenate(x) for x in zip(best, (queries[i], j + start, scores[i, j]), strict=True))
+        order = np.lexsort((ids[row], ~score, query))
+        query, row, score = query[order], row[order], score[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        least[query[rank == k - 1]] = score[rank == k - 1]
+        best[:] = (x[rank < k] for x in (query, row, score))
+
+    first = bound.argmax(1)
+    for cell in np.unique(first):  # so that every query soon has good scores to exclude cells by
+        evaluate(cell, np.flatnonzero(first == cell))
+    bound[np.arange(len(asked)), first] = -np.inf
+    for cell in np.argsort(-bound.max(0), kind="stable"):
+        queries = np.flatnonzero((bound[:, cell] >= least) & (bound[:, cell] > -np.inf))
+        if len(queries):
+            evaluate(cell, queries)
+    query, row, score = best
+    return pa.table({"query_id": ask_ids[query], "vec_id": ids[row], "score": score})
+
+
+def _products(asked: np.ndarray, rows: np.ndarray, exact: bool) -> np.ndarray:
     if exact:
-        return (rows @ vector).astype(np.int64)
-    whole = [sum(int(x) * int(y) for x, y in zip(row, vector, strict=True)) for row in rows]
-    return np.array([min(max(x, -(1 << 63)), (1 << 63) - 1) for x in whole], np.int64)
+        return (asked @ rows.T).astype(np.int64)
+    ours, theirs = ([[int(x) for x in row] for row in side] for side in (asked, rows))
+    return np.array([[min(max(sum(map(mul, a, b)), -(1 << 63)), (1 << 63) - 1) for b in theirs] for a in ours], np.int64)

@@ -32,8 +32,8 @@ def test_near_vectors_equal_brute_force(spark):
         root = new
     want = {k: (int(close[k].sum()), int(root[k]), bool(root[k] == k)) for k in range(len(x))}
     want |= {k: (0, k, True) for k, _ in ODD if k}
-    for block in (2048, 20):
-        got = {r[0]: tuple(r)[1:] for r in near_vectors.near_vectors(table, list_rows=64, block=block).collect()}
+    for options in ({"block": 2048}, {"block": 20}, {"list_rows": 16, "coarse": 8}):
+        got = {r[0]: tuple(r)[1:] for r in near_vectors.near_vectors(table, **{"list_rows": 64, **options}).collect()}
         assert got.keys() == want.keys()
         assert sum(got[k] != want[k] for k in want) <= len(want) // 100
         assert sum(n for n, _, _ in got.values()) >= 0.99 * close.sum()
@@ -41,6 +41,14 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_vectors(table.where("vec_id = 900")).collect()[0].component_id == 900
 
 
+def test_near_vectors_of_every_length_are_compared(spark):
+    rows = [(k, [float(k), 1.0, 2.0]) for k in range(0, 900, 100)] + [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0]), (4, [5.0]), (5, [7.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[k] for k in range(6)] == [(0, 0), (1, 1), (1, 1), (0, 3), (1, 4), (1, 4)]
+    assert got[800] == (7, 100)
+
+
 def test_top_scores_equal_brute_force(spark):
     x = vectors(1)
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)] + ODD, "vec_id long, embedding array<float>")
