@@ -58,7 +58,8 @@ class Quantizer:
 
         A vector within ``reach`` of this one lies in another list only if the
         plane halfway between both centres is within reach too, so the other lists
-        are left out. Of the rest, a vector visits the nearest ones.
+        are left out. Of the rest, a vector visits the nearest ones, but none after its
+        own: their members visit this vector's list instead.
         """
         own, rows, lists = [], [], []
         for k in range(0, len(vectors), 512):
@@ -74,7 +75,8 @@ class Quantizer:
             home = far.argmin(1)[:, None]
             own.append(np.take_along_axis(number, home, 1)[:, 0] + self.first)
             between = np.sqrt(((self.centres(number + self.first) - self.centres(own[-1])[:, None]) ** 2).sum(2))
-            i, j = np.nonzero(far - np.take_along_axis(far, home, 1) <= 2 * reach * between + 1e-9)
+            within = far - np.take_along_axis(far, home, 1) <= 2 * reach * between + 1e-9
+            i, j = np.nonzero(within & (number + self.first <= own[-1][:, None]))
             rows.append(i + k)
             lists.append(number[i, j] + self.first)
         return tuple(map(np.concatenate, (own, rows, lists)))
@@ -175,7 +177,8 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     indexed = groups.mapInArrow(
         placed, f"vector {kind}, id long, copies long, home long, visits array<long>, codes binary, error double").checkpoint()
     members = indexed.select("id", "copies", "vector", "codes", "error", F.col("home").alias("list"))
-    visitors = indexed.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.explode("visits").alias("list"))
+    visitors = indexed.select(F.col("id").alias("id"), F.col("copies").alias("copies"), F.col("vector").alias("vector"),
+                              F.col("home").alias("home"), F.explode("visits").alias("list"))
     sizes = (members.groupBy("list").count().withColumnRenamed("count", "members")
              .join(visitors.groupBy("list").count().withColumnRenamed("count", "visitors"), "list")
              .select("list", F.ceil(F.col("members") / block).cast("int").alias("m_parts"),
@@ -225,7 +228,8 @@ def _compare(ours: pa.Table, theirs: pa.Table, models: dict[int, Quantizer], thr
     codes = np.frombuffer(b"".join(theirs.column("codes").to_pylist()), np.uint8).reshape(len(b), -1)
     # A vector within reach of a member is within reach plus the member's own error of its codes.
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + theirs.column("error").to_numpy()
-    links, ends = np.zeros(len(a), np.int64), []
+    own_copies, from_outside = ours.column("copies").to_numpy(), ours.column("home").to_numpy() != home
+    links, back, ends = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64), []
     for k in range(0, len(a), 256):
         i, j = np.nonzero(model.distances(a[k:k + 256], codes, home) <= reach ** 2 + 1e-4)
         i += k
@@ -233,6 +237,8 @@ def _compare(ours: pa.Table, theirs: pa.Table, models: dict[int, Quantizer], thr
         close = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
         i, j = i[close], j[close]
         links += np.bincount(i, copies[j], len(a)).astype(np.int64)
+        once = from_outside[i]  # the member doesn't visit this vector in turn
+        back += np.bincount(j[once], own_copies[i[once]], len(b)).astype(np.int64)
         ends.append((i, j))
     i, j = (np.concatenate(x) for x in zip(*ends, strict=True))
     if not len(i):
@@ -240,5 +246,5 @@ def _compare(ours: pa.Table, theirs: pa.Table, models: dict[int, Quantizer], thr
     ids, place = np.unique(np.concatenate([a_ids, b_ids]), return_inverse=True)
     root = ids[spanning_links(place[i], place[len(a) + j], len(ids))]
     count = np.zeros(len(ids), np.int64)
-    np.add.at(count, place[:len(a)], links)
+    np.add.at(count, place, np.concatenate([links, back]))
     return pa.table({"id": ids, "links": count, "root": root}).filter(pa.array((count > 0) | (root != ids)))
