@@ -43,7 +43,11 @@ def latest_responses(lookups: DataFrame) -> DataFrame:
 def backfill_runtimes(movies: DataFrame, lookups: DataFrame) -> DataFrame:
     """Fill runtimes still 0 from the responses; other rows unchanged. Idempotent:
     only 0 rows are looked up, and a found 0 stays 0."""
-    found = latest_responses(lookups)
+    return fill_runtimes(movies, latest_responses(lookups))
+
+
+def fill_runtimes(movies: DataFrame, found: DataFrame) -> DataFrame:
+    """The catalogue with runtimes found, (title, found), in place of those still 0."""
     j = movies.join(found, "title", "left")
     return j.select("title", F.when(F.col("runtime") == 0, F.coalesce(F.col("found"), F.lit(0)))
                     .otherwise(F.col("runtime")).cast("int").alias("runtime"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.plans import media
-from termlens.plans.catalogs import backfill_runtimes
+from termlens.plans.catalogs import fill_runtimes, latest_responses
 from termlens.plans.model import ActivityModel
 from termlens.schemas import LOCATION, LOCATION_BY_DAY
 from termlens.session import fresh_dir, job_dir, path_key, shared_dir
@@ -130,21 +130,41 @@ RUNNERS = {"academics": run_academics, "location": run_location, "finances": run
            "media": run_media}
 
 
-def write_pings_by_day_to(store: TableStore, loc: DataFrame, name: str = "location_by_day") -> None:
+def write_pings_by_day_to(store: TableStore, loc: DataFrame, name: str = "location_by_day", dynamic: bool = False) -> None:
     """Store labelled pings partitioned by UTC day and clustered by time within it.
 
     Range partitioning on (day, datetime) gives each task a contiguous stretch
-    of days, so files stay few and a busy day is split across tasks.
+    of days, so files stay few and a busy day is split across tasks. ``dynamic``
+    replaces only the days present in ``loc``.
     """
     with_day = loc.withColumn("day", F.to_date("datetime"))
     laid = with_day.repartitionByRange("day", "datetime").sortWithinPartitions("day", "datetime")
-    store.write(name, laid, partition_by=["day"])
+    store.write(name, laid, partition_by=["day"], dynamic=dynamic)
 
 
 def _refresh_days(store: TableStore) -> None:
-    """Bring the layout by day up to date with the location table, if there is one."""
-    if store.complete("location_by_day"):
-        write_pings_by_day_to(store, store.read("location", LOCATION))
+    """Bring the layout by day up to date with the location table, if there is one.
+
+    Days are compared by the number of their rows and the sum of row hashes, which
+    moves no rows, and only the files of days that differ are written again. A day
+    that has no rows any more would keep its old files, so the whole is then written.
+    """
+    if not store.complete("location_by_day"):
+        return
+    shared_dir(store.spark)
+    pings = store.read("location", LOCATION)
+    day = F.to_date("datetime")
+    now = _fingerprint(pings.withColumn("day", day), "day")
+    before = _fingerprint(store.read("location_by_day", LOCATION_BY_DAY), "day")
+    changed = (now.withColumn("side", F.lit(1)).unionByName(before.withColumn("side", F.lit(2)))
+               .groupBy("day", "_n", "_h").agg(F.sum("side").alias("side")).where("side < 3")
+               .groupBy("day").agg((F.min("side") == 2).alias("gone")).checkpoint())
+    if not changed.where("gone").isEmpty():
+        write_pings_by_day_to(store, pings)
+    elif not changed.isEmpty():
+        # one row for each calendar day
+        touched = pings.join(F.broadcast(changed), day.eqNullSafe(changed["day"]), "left_semi")
+        write_pings_by_day_to(store, touched, dynamic=True)
 
 
 # Entry points taking (spark, root)
@@ -223,14 +243,33 @@ def store_parsed_exports(spark: SparkSession, root: str, store: TableStore | Non
     return m.parsed.files.select("file_id", "person_id", "kind", "parsed_file_id", "records")
 
 
-def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def look_up_in_steps(store: TableStore, movies: DataFrame, lookups: DataFrame, steps: int) -> DataFrame:
+    """(title, found) for the films without a runtime, looked up in ``steps`` parts.
+
+    Each part is stored when it is done. After a stop, only the titles of the
+    other parts are looked up; an unfinished part is left as it is and written
+    to a new folder.
+    """
+    unknown = movies.where(F.col("runtime") == 0).select("title").distinct()
+    paths = []
+    for step in range(steps):
+        path, done = completed_or_new(store, f"found_runtimes_{step}_of_{steps}")
+        if not done:
+            titles = unknown.where(F.pmod(F.xxhash64("title"), F.lit(steps)) == step)
+            latest_responses(lookups.join(titles, "title", "left_semi")).write.parquet(path)
+        paths.append(path)
+    return store.spark.read.schema("title string, found int").parquet(*paths)
+
+
+def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None = None, steps: int = 4) -> DataFrame:
     """Refresh both catalogues from the viewing pages, fill unknown film runtimes
     from the recorded lookups and write both as header CSV to new folders.
 
     A run writes into ``out``, by default a folder that belongs to the content of
-    these inputs. A catalogue already completely written there is reused, so a
-    restart after a stop does not refill titles that were done; an unfinished
-    write is left in place and the catalogue is written to the next attempt folder.
+    these inputs. A catalogue already completely written there is reused. Titles are
+    looked up in ``steps`` parts, and a restart after a stop looks up only those of
+    unfinished parts. An unfinished write is left in place, and a new one goes to
+    the next attempt folder.
     """
     m = ActivityModel(spark, root)
     inputs = m.inputs
@@ -244,7 +283,8 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
         write_csv_catalog(m.series_catalog, series_path)
     movies_path, movies_done = completed_or_new(store, "movie_runtimes")
     if not movies_done:
-        write_csv_catalog(backfill_runtimes(m.movie_catalog, inputs["title_lookups"]), movies_path)
+        movies = m.movie_catalog
+        write_csv_catalog(fill_runtimes(movies, look_up_in_steps(store, movies, inputs["title_lookups"], steps)), movies_path)
     s = spark.read.schema("series string, runtime int").options(**CATALOG_CSV).csv(series_path)
     f = spark.read.schema("title string, runtime int").options(**CATALOG_CSV).csv(movies_path)
     return (s.select(F.lit("series").alias("catalog"), F.col("series").alias("name"), "runtime")
@@ -261,11 +301,11 @@ UPSERT_TABLES = {
 }
 
 
-def _fingerprint(df: DataFrame) -> DataFrame:
-    """Per person: row count and the sum of row hashes, so any added, removed or
+def _fingerprint(df: DataFrame, key: str = "person_id") -> DataFrame:
+    """Per person, or other key: row count and the sum of row hashes, so any added, removed or
     edited row changes it; computed with partial aggregation, no row shuffle."""
     h = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"),
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
                                        F.sum(h.cast("decimal(38,0)")).alias("_h"))
 
 
