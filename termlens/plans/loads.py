@@ -283,7 +283,8 @@ def maintain_runtime_catalogs(spark: SparkSession, root: str, out: str | None =
         write_csv_catalog(m.series_catalog, series_path)
     movies_path, movies_done = completed_or_new(store, "movie_runtimes")
     if not movies_done:
-        movies = m.movie_catalog
+        shared_dir(spark)
+        movies = m.movie_catalog.checkpoint()  # every part of the lookups reads it
         write_csv_catalog(fill_runtimes(movies, look_up_in_steps(store, movies, inputs["title_lookups"], steps)), movies_path)
     s = spark.read.schema("series string, runtime int").options(**CATALOG_CSV).csv(series_path)
     f = spark.read.schema("title string, runtime int").options(**CATALOG_CSV).csv(movies_path)
