@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs. All run inside the JVM except the two
 text decoders in ``text``, which are Arrow-batched pandas UDFs."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,13 @@ def bind(fn, **values: Column) -> Column:
     """
     packed = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
     return F.element_at(F.transform(packed, fn), 1)
+
+
+def select_once(df: DataFrame, keys: list[str], *values: Column) -> DataFrame:
+    """The ``keys`` and the named ``values``, each value computed once per row.
+
+    Catalyst moves a filter below the projection that it reads, and repeats there
+    the whole expression of every column it names. Filters on what a generator
+    returns stay above it, so values parsed out of a text are best returned by one.
+    """
+    return df.select(*keys, F.inline(F.array(F.struct(*values))))

@@ -41,6 +41,14 @@ def test_calendar_events_reasons_and_unfolding(files):
     assert all(ev[i].reject_reason is None for i in range(1, 7))
 
 
+def test_events_are_parsed_and_expanded_once(files, dates):
+    """No filter behind them repeats the parsing of an event or the expansion of its rule."""
+    occurrences = expand_recurrences(calendar_events(files).where("reject_reason IS NULL"))
+    load = academics.weekly_class_load(academics.class_hours(academics.schedule(occurrences), dates))
+    plan = load._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_weekly_rule_keeps_utc_time_across_dst(files):
     occ = expand_recurrences(calendar_events(files).where("reject_reason IS NULL"))
     first = [r for r in occ.orderBy("occurrence_no").collect() if r.event_no == 1]
