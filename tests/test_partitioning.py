@@ -1,5 +1,6 @@
 """Results do not depend on how the inputs are partitioned."""
 
+from conftest import export_files
 from termlens.plans import runs
 from termlens.plans.model import ActivityModel
 from termlens.sources.tables import Inputs
@@ -10,6 +11,13 @@ class _Repartitioned(Inputs):
         return super().__getitem__(name).repartition(7)
 
 
+def test_small_exports_use_every_core(spark):
+    """Parsing takes long for its bytes, so adaptive execution mustn't merge the exports into one task."""
+    files = export_files(spark, [(k, k, "calendar", "") for k in range(40)])
+    model = ActivityModel(spark, "", inputs=Inputs(spark, "").replacing(export_files=files))
+    assert model.files.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_results_independent_of_partitioning(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     plain = ActivityModel(spark, root)
