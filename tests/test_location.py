@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from conftest import export_files, table
 from fixtures import CALENDAR, PERIODS, PINGS, PLACES
 from termlens.operators.recurrence import expand_recurrences
+from termlens.operators.places import label_places, place_sets
 from termlens.plans import academics, location
 from termlens.sources.calendar import calendar_events
 from termlens.sources.location import geofences, location_history
@@ -85,3 +86,16 @@ def test_pairs_equal_plain_range_join(pings, schedule):
 def test_no_nested_loop_join(pings, schedule):
     plan = location.pings_during_classes(pings, schedule)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_geofences_are_told_apart_by_latitude_first(spark):
+    """``reach`` spares distances to far geofences and loses none; coordinates beyond the poles are made up for the test."""
+    places = [("north", 43.5, -80.5, 400.0), ("south", 43.0, -80.5, 400.0), ("beyond", 136.0, 99.5, 400.0), ("unknown", None, -80.5, 400.0)]
+    fences = geofences(table(spark, "places", [(P, *place) for place in places]))
+    reach = {f.name: f.reach for f in place_sets(fences).first()["_fences"]}
+    assert 0.003597 < reach["north"] < 0.003598 and reach["beyond"] is None
+    points = [(P, k, lat, lon) for k, (lat, lon) in enumerate(
+        [(43.503596, -80.5), (43.503599, -80.5), (43.0, -80.5), (403.5, -80.5), (None, -80.5), (44.0, -80.5)])]
+    labelled = label_places(spark.createDataFrame(points, "person_id long, k int, latitude double, longitude double"), fences)
+    near = dict(labelled.select("k", "name").collect())
+    assert near == {0: "north", 1: None, 2: "south", 3: "north", 4: None, 5: "beyond"}
