@@ -35,7 +35,7 @@ BITS = 15
 #: Windows, and words, that a Python worker remembers before it starts anew.
 WINDOWS = 600_000
 #: Parts the ids of both tokenizers, two bytes each, in the key of a window; neither has this id.
-BETWEEN = b"\xff\xff"
+BETWEEN = 0xFFFF
 
 
 class Alignment(NamedTuple):
@@ -91,7 +91,7 @@ class Aligner:
         found = list(map(self.words.get, words))
         if None in found:
             for k in [k for k, ids in enumerate(found) if ids is None]:
-                found[k] = self.words[words[k]] = np.array(self.pieces_model.encode(words[k]), np.uint16).tobytes()
+                found[k] = self.words[words[k]] = array("H", self.pieces_model.encode(words[k])).tobytes()
             if len(self.words) > WINDOWS:
                 self.words = {"": self.words[""]}
         return np.frombuffer(b"".join(found), np.uint16)
@@ -113,7 +113,8 @@ class Aligner:
             if b <= a:
                 j += 1
             if a == b:
-                groups.append(_shown(first[from_i:i], second[from_j:j]))
+                single = i - from_i == 1 == j - from_j
+                groups.append(f"{first[from_i]}|{second[from_j]}" if single else _shown(first[from_i:i], second[from_j:j]))
                 from_i, from_j = i, j
         return len(groups), links.tobytes(), ";".join(groups)
 
@@ -135,22 +136,31 @@ class Aligner:
         anchors = spaced[1][shared[spaced[1]]]
         if not len(anchors) or anchors[0] > 0:  # both begin with the space before the text
             return NOTHING
-        (a, b), (c, d) = ((x[:-1], x[1:]) for x in ((2 * np.searchsorted(x, anchors)).tolist() + [2 * len(x)] for x in starts))
-        first, second = (x.tobytes() for x in ids)
-        keys = [first[a:b] + BETWEEN + second[c:d] for a, b, c, d in zip(a, b, c, d, strict=True)]
+        cuts = [np.append(np.searchsorted(x, anchors), len(x)) for x in starts]
+        keys = _keys(ids, cuts)
         found = list(map(self.windows.get, keys))
         if None in found:
             if len(self.windows) > WINDOWS:
                 self.windows.clear()
             for k in [k for k, window in enumerate(found) if window is None]:
                 found[k] = self.windows[keys[k]] = self.windows.get(keys[k]) or self._window(
-                    ids[0][a[k] // 2:b[k] // 2].tolist(), ids[1][c[k] // 2:d[k] // 2].tolist())
+                    *(own[cut[k]:cut[k + 1]].tolist() for own, cut in zip(ids, cuts, strict=True)))
         groups, links, shown = zip(*found, strict=True)
         if 0 in groups:
             return NOTHING
         return Alignment(len(ids[0]), len(ids[1]), sum(groups), np.frombuffer(b"".join(links), np.int32), ";".join(shown))
 
 
+def _keys(ids: tuple[np.ndarray, np.ndarray], cuts: list[np.ndarray]) -> list[bytes]:
+    """The ids of each window: those of the first tokenizer, ``BETWEEN``, and those of the second."""
+    (first, second), (a, b), window = ids, cuts, np.arange(len(cuts[0]))
+    joined = np.full(len(first) + len(second) + len(a) - 1, BETWEEN, np.uint16)
+    joined[np.arange(len(first)) + np.repeat((b + window)[:-1], np.diff(a))] = first
+    joined[np.arange(len(second)) + np.repeat(a[1:] + window[1:], np.diff(b))] = second
+    text, at = joined.tobytes(), (2 * (a + b + window)).tolist()
+    return [text[start:end] for start, end in zip(at, at[1:])]
+
+
 def _shown(first: list[int], second: list[int]) -> str:
     return f"{','.join(map(str, first))}|{','.join(map(str, second))}"
 
