@@ -257,9 +257,11 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1, step: float
     """The network's weights after ``rounds`` passes of every task over its texts.
 
     A pass learns to predict every word of every text from the words around it.
-    A weight moves by the mean of the tasks that had a use for it.
+    A weight moves by the mean of the tasks that had a use for it. Each task passes
+    on a whole network, so there is one task for each core, however many texts there are.
     """
     context = texts.sparkSession.sparkContext
+    texts = texts.coalesce(context.defaultParallelism)
     values = first_weights(vocabulary)
     for _ in range(rounds):
         start = context.broadcast((values, vocabulary))

@@ -231,6 +231,15 @@ def test_language_model_learns_every_word(monkeypatch):
     assert sorted(learned) == list(range(20_000))
 
 
+def test_language_model_trains_one_network_for_each_core(spark):
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    lines = [(" ".join(f"word{(k * j) % 50}" for j in range(200)),) for k in range(6 * cores)]
+    texts = spark.createDataFrame(context.parallelize(lines, 3 * cores), "text string")
+    vocabulary = masked_lm.read_vocabulary(texts)
+    assert np.allclose(masked_lm.train(texts, vocabulary), masked_lm.train(texts.coalesce(cores), vocabulary), atol=1e-6)
+
+
 def test_repeated_rows_with_a_near_copy_count_once(spark):
     words = [f"w{k}" for k in range(100)]
     text, near = " ".join(words), " ".join([*words, "more"])
