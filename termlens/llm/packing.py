@@ -73,17 +73,21 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, id_col: str =
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_ids(tokenizer)
         bins = OpenBins(size, open_bins, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            rows = []
-            for row, text in enumerate(batch.column(1)):
-                ids = tokens.of_text(text.as_py() or "") + END
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at:at + 4 * size]
-                    rows.append((row, piece, at // 4, len(part) // 4, crc32(part), *bins.place(len(part) // 4), part)[:7 + with_ids])
-            if rows:
-                row, *columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), *map(pa.array, columns, kinds)], names)
+        try:
+            for batch in batches:
+                rows = []
+                for row, text in enumerate(batch.column(1)):
+                    ids = tokens.of_text(text.as_py() or "") + END
+                    for piece, at in enumerate(range(0, len(ids), 4 * size)):
+                        part = ids[at:at + 4 * size]
+                        rows.append((row, piece, at // 4, len(part) // 4, crc32(part), *bins.place(len(part) // 4), part)[:7 + with_ids])
+                if rows:
+                    row, *columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(row)), *map(pa.array, columns, kinds)], names)
+        finally:
+            tokens.forget()
+            pa.default_memory_pool().release_unused()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).alias("text_")).mapInArrow(

@@ -1,14 +1,15 @@
 """Token ids of whole texts for a lower-casing BPE tokenizer with word ends.
 
 Plain Latin text is cut into words as the tokenizer cuts it, and each distinct
-word is encoded once per Python worker. Any other text, and text with special
-tokens in it, goes through the tokenizer as a whole.
+word is encoded once, until ``forget`` is called. Any other text, and text with
+special tokens in it, goes through the tokenizer as a whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 
@@ -17,7 +18,7 @@ FILE = "word_bpe_49k.json"
 PLAIN = re.compile("[\t-\r -~¡-§©«¬®°±¶·»¿-įı-ž–-…]*")
 #: The tokenizer's own split pattern, for those characters in lower case.
 WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^\\sa-z0-9ß-öø-ž]+")
-#: Words, and chunks between white space, that a Python worker remembers before it starts anew.
+#: Words, and chunks between white space, that are remembered before memory starts anew.
 WORDS, CHUNKS = 700_000, 300_000
 
 
@@ -49,13 +50,19 @@ class WordIds:
     def _word(self, word: str) -> bytes:
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.bytes_as_text)
-        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+        ids = [t.id for t in self.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of_text(self, text: str) -> bytes:
         if PLAIN.fullmatch(text) and "<|" not in text:
             return b"".join(map(self.chunks.__getitem__, text.lower().split()))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def forget(self) -> None:
+        """Free the remembered words. A Python worker lives on after a task, and other jobs need its memory."""
+        self.words.clear()
+        self.chunks.clear()
+
 
 def _byte_characters() -> list[str]:
     """The character by which byte-level BPE writes each byte: its own if printable, else the next from 256 on."""

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from termlens.llm import masked_lm, packing, quality, shingle_join, source_mix, token_counts, toxicity
+from termlens.llm import masked_lm, packing, quality, shingle_join, source_mix, token_counts, toxicity, word_ids
 from termlens.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, id string, size int, copies int"
@@ -66,6 +66,18 @@ def test_packed_pieces_are_the_documents_in_full(odd):
         assert end <= 64
 
 
+def test_no_words_stay_in_memory_after_packing(spark, odd):
+    packing.pack_sequences(odd).collect()
+
+    def remembered(batches):
+        for batch in batches:
+            words = sum(len(ids.words) + len(ids.chunks) for ids in word_ids._loaded.values())
+            yield pa.RecordBatch.from_arrays([pa.array([len(word_ids._loaded)]), pa.array([words])], ["tokenizers", "words"])
+
+    workers = spark.range(0, 16, 1, 4).mapInArrow(remembered, "tokenizers long, words long").collect()
+    assert any(w.tokenizers for w in workers) and not any(w.words for w in workers)
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     bins = packing.OpenBins(10, 2, 0)
     assert [bins.place(n) for n in (7, 4, 3, 6)] == [(0, 0), (1, 0), (0, 7), (1, 4)]
